@@ -59,3 +59,21 @@ ACTIVITY_SQL = (
     + ", max(mygold) AS mygold, count(*) FILTER (WHERE log_type = 'shop') AS shop_lines "
     "FROM lines WHERE pid IS NOT NULL GROUP BY 1, 2)"
 )
+
+
+# DuckDB spellings of the feature null rules.
+def sql_ratio(a: str, b: str) -> str:
+    return f"(CASE WHEN {b} <> -1 THEN {a} / ({b} + 1) END)"
+
+
+def sql_log1p(x: str) -> str:
+    return f"(CASE WHEN {x} > -1 THEN ln(1 + {x}) END)"
+
+
+def sql_sqrt(x: str) -> str:
+    return f"(CASE WHEN {x} >= 0 THEN sqrt({x}) END)"
+
+
+def sql_draw(text: str) -> str:
+    """DuckDB form of featurelab.functions.draws.uniform_draw."""
+    return f"(CAST(('0x' || substr(md5({text}), 1, 8)) AS UBIGINT) / 4294967296.0)"
