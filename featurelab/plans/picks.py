@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from featurelab.plans.feature_plan import FeaturePlan, resolve_name, resolve_names
+from featurelab.session import ship_library
 
 CLASS_TYPE = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -55,6 +56,7 @@ def distinct_picks(picks: DataFrame) -> DataFrame:
 def classify_picks(picks: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(plan_id, position, name, kind, inputs, function) per distinct pick."""
     cols = list(columns)
+    ship_library(picks.sparkSession)
 
     @pandas_udf(CLASS_TYPE)
     def classify(names: pd.Series) -> pd.DataFrame:

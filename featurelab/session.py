@@ -67,3 +67,35 @@ def run_folder(spark: SparkSession, job: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make ``featurelab`` importable in the Python workers.
+
+    Pandas UDFs defined here are pickled by reference, so workers import the
+    package.  Deployments normally ship it with ``--py-files`` or install it;
+    when neither happened, the package is zipped once on the driver and
+    distributed with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    token = f"{sc.applicationId}"
+    if token in _SHIPPED:
+        return
+    if spark.conf.get("spark.submit.pyFiles", "") or os.environ.get("FEATURELAB_INSTALLED"):
+        _SHIPPED.add(token)
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="featurelab-lib-"), "featurelab.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(token)
