@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 
 def adjusted_skew(x: Column) -> Column:
@@ -40,9 +41,10 @@ def adjusted_kurtosis(x: Column) -> Column:
 def pearson_from_moments(n: Column, sxy: Column, sxx: Column, syy: Column) -> Column:
     """Pearson r from co-moment sums; NULL for n < 2 or a constant side."""
     r = F.try_divide(sxy, F.sqrt(sxx * syy))
-    r = F.when((n >= 2) & (sxx > 0) & (syy > 0), r)
-    # rounding can push |r| a hair past 1
-    return F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0))
+    # rounding can push |r| a hair past 1; least/greatest skip NULLs, so
+    # clamp only where r is defined
+    clamped = F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0))
+    return F.when((n >= 2) & (sxx > 0) & (syy > 0) & r.isNotNull(), clamped)
 
 
 def pearson(a: Column, b: Column) -> Column:
@@ -100,7 +102,7 @@ def t_two_sided_p(t: float | None, dof: float | None) -> float | None:
     return regularized_beta(dof / (dof + t * t), dof / 2.0, 0.5)
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def t_two_sided_p_udf(t: pd.Series, dof: pd.Series) -> pd.Series:
     """Vectorised :func:`t_two_sided_p` for a small per-pair result."""
     out = [t_two_sided_p(None if pd.isna(a) else float(a), None if pd.isna(b) else float(b))
