@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from featurelab.functions.columns import col
 from featurelab.functions.numeric import ratio
 from featurelab.functions.transforms import BUILTIN_TRANSFORMS
-from featurelab.jobs.common import ACTIVITY_SQL, LINES_SQL, activity, lines
+from featurelab.jobs.common import (ACTIVITY_SQL, LINES_SQL, activity, lines, measure_lines, sql_draw,
+                                    sql_log1p, sql_ratio, sql_sqrt)
 from featurelab.operators import anomaly
 from featurelab.session import run_folder
 
@@ -98,3 +99,64 @@ SELECT dt, count(*) AS hit_count, sum(playtime) AS sum_playtime, avg(playtime) A
 FROM activity WHERE playtime >= 28800 GROUP BY dt
 ORDER BY mean_playtime DESC, sum_playtime DESC, dt
 """
+
+
+SYNTHETIC_PARTNERS = {"getgold": ["kills", "playtime"], "usegold": ["playtime"]}
+
+
+def synthesize_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """100 seeded synthetic anomaly rows per base (getgold with partners
+    kills and playtime, usegold with playtime), expanded into ratios and
+    log1p/sqrt transforms, in long form."""
+    cols = sorted({c for b, ps in SYNTHETIC_PARTNERS.items() for c in [b, *ps]})
+    return anomaly.synthesize_anomalies(spark, measure_lines(spark, data_dir, cols), SYNTHETIC_PARTNERS,
+                                        n=100, weight_range=(1.0, 2.0), seed=7)
+
+
+def _synth_sql() -> str:
+    parts = []
+    for b, ps in SYNTHETIC_PARTNERS.items():
+        u_w = sql_draw(f"'7:{b}:' || k || ':w'")
+        u_q = sql_draw(f"'7:{b}:' || k || ':q'")
+        vals = [f"(SELECT max({b}) FROM lines) * (1 + {u_w}) AS {b}"]
+        vals += [f"(SELECT avg({p}) FROM lines) * (0.5 + 0.5 * {u_q}) AS {p}" for p in ps]
+        members = [(b, b)] + [(f"{b}/{p}", sql_ratio(b, p)) for p in ps]
+        feats = [(p, p) for p in ps] + members
+        feats += [(f"np.log1p({n})", sql_log1p(e)) for n, e in members]
+        feats += [(f"np.sqrt({n})", sql_sqrt(e)) for n, e in members]
+        unions = " UNION ALL ".join(f"SELECT '{b}' AS base, sample_id, '{n}' AS feature, {e} AS value FROM s_{b}"
+                                    for n, e in feats)
+        parts.append((f"s_{b} AS (SELECT CAST(k AS INTEGER) AS sample_id, {', '.join(vals)} FROM range(100) t(k))",
+                      unions))
+    ctes = ", ".join(p[0] for p in parts)
+    return f"WITH {LINES_SQL}, {ctes} " + " UNION ALL ".join(p[1] for p in parts)
+
+
+SYNTHESIZE_ANOMALIES_SQL = _synth_sql()
+
+RECALL_FEATURE = "np.log1p(getgold/kills)"
+
+
+def synthetic_anomaly_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the 100 synthetic getgold rows, and how many real lines,
+    reach 8 on ln(1 + getgold / (kills + 1))."""
+    synth = synthesize_anomalies(spark, data_dir).where(
+        (F.col("base") == "getgold") & (F.col("feature") == RECALL_FEATURE))
+    real = measure_lines(spark, data_dir, ["getgold", "kills"]).select(
+        BUILTIN_TRANSFORMS["log1p"](ratio(col("getgold"), col("kills"))).alias("value"))
+    threshold = F.lit(8.0)
+    s = synth.agg(F.count(F.lit(1)).alias("synthetic_rows"),
+                  F.count_if(F.col("value") >= threshold).alias("synthetic_hits"))
+    r = real.agg(F.count("value").alias("real_rows"), F.count_if(F.col("value") >= threshold).alias("real_hits"))
+    return s.crossJoin(r)
+
+
+SYNTHETIC_ANOMALY_RECALL_SQL = f"""
+WITH syn AS ({SYNTHESIZE_ANOMALIES_SQL}),
+s AS (SELECT count(*) AS synthetic_rows, count(*) FILTER (WHERE value >= 8) AS synthetic_hits FROM syn
+      WHERE base = 'getgold' AND feature = '{RECALL_FEATURE}'),
+{LINES_SQL.replace("lines AS", "lines2 AS")},
+r AS (SELECT count(v) AS real_rows, count(*) FILTER (WHERE v >= 8) AS real_hits
+      FROM (SELECT {sql_log1p(sql_ratio("getgold", "kills"))} AS v FROM lines2))
+SELECT * FROM s, r
+"""

@@ -52,7 +52,7 @@ def synthesize_anomalies(spark: SparkSession, df: DataFrame, partner_map: Mappin
     each partner ``p = mean(p) * (0.5 + 0.5 * u')`` with one draw ``u'`` per
     row, where ``u`` is :func:`uniform_draw` of ``'seed:b:k:w'`` and ``u'`` of
     ``'seed:b:k:q'``.  Then ratios and transforms as in engineer_features.
-    Output is long: (base, sample_id, feature, value), non-NULL values only.
+    Output is long: (base, sample_id, feature, value).
 
     The column statistics are one global aggregate; the ``n`` sample ids come
     from ``spark.range`` and meet the one-row statistics in a broadcast join.
@@ -87,4 +87,4 @@ def synthesize_anomalies(spark: SparkSession, df: DataFrame, partner_map: Mappin
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.where(F.col("value").isNotNull())
+    return out
