@@ -43,11 +43,12 @@ def _clean(c: str) -> str:
 
 
 # DuckDB: play_logs with each (logid, logdetailid) once and NaN/inf as NULL
-# (copies agree in every column but ingest_time).
+# (the first arrival of each line is kept).
 LINES_SQL = (
-    "lines AS (SELECT DISTINCT logid, logdetailid, pid, server_id, log_type, event_time, itemid, "
+    "lines AS (SELECT logid, logdetailid, pid, server_id, log_type, event_time, itemid, "
     + ", ".join(_clean(c) if c not in ("kills", "deaths") else c for c in LINE_MEASURES)
-    + " FROM play_logs)"
+    + " FROM (SELECT DISTINCT ON (logid, logdetailid) * FROM play_logs"
+    " ORDER BY logid, logdetailid, ingest_time))"
 )
 
 # DuckDB: the per-player, per-day activity table over LINES_SQL.

@@ -31,29 +31,31 @@ def clean_doubles(df: DataFrame) -> DataFrame:
 
 
 def distinct_lines(play_logs: DataFrame, columns: Sequence[str] | None = None,
-                   key: Sequence[str] = LINE_KEY, earliest_ingest: bool = False,
-                   cluster_by: str | None = None) -> DataFrame:
+                   key: Sequence[str] = LINE_KEY, cluster_by: str | None = None) -> DataFrame:
     """Each line once, with ``key`` plus ``columns`` (all columns by default).
 
-    Only the needed columns are read.  With ``earliest_ingest`` the copy that
-    arrived first gives ``ingest_time``; otherwise any copy is kept, since
-    copies agree elsewhere.  ``cluster_by`` hash-partitions the lines by one
-    key column first (``logid``), so a later grouping by that column and more
-    reuses the partitioning instead of shuffling again.
+    The first arrival (smallest ``ingest_time``) of a line is kept, so the
+    result does not depend on the order copies are read in even when a
+    re-sent copy differs.  Only the needed columns are read.  ``cluster_by``
+    hash-partitions the lines by one key column first (``logid``), so a
+    later grouping by that column and more reuses the partitioning instead
+    of shuffling again.
     """
     names = [f.name for f in play_logs.schema.fields] if columns is None else list(columns)
     names = unique_in_order(list(key) + [n for n in names if n not in key])
     check_columns(play_logs, names)
-    df = clean_doubles(play_logs.select(*[col(n) for n in names]))
+    has_arrival = "ingest_time" in play_logs.columns
+    read = names + (["ingest_time"] if has_arrival and "ingest_time" not in names else [])
+    df = clean_doubles(play_logs.select(*[col(n) for n in read]))
     if cluster_by is not None:
         df = df.repartition(col(cluster_by))
-    if earliest_ingest and "ingest_time" in names:
-        others = [n for n in names if n not in key and n != "ingest_time"]
-        return (df.groupBy(*[col(k) for k in key])
-                .agg(F.min("ingest_time").alias("ingest_time"),
-                     *[F.any_value(col(n), True).alias(n) for n in others])
-                .select(*[col(n) for n in names]))
-    return df.dropDuplicates(list(key))
+    if not has_arrival:
+        return df.dropDuplicates(list(key))
+    others = [n for n in read if n not in key]
+    first = (df.groupBy(*[col(k) for k in key])
+             .agg(F.min_by(F.struct(*[col(n) for n in others]), "ingest_time").alias("_first")))
+    return first.select(*[col(k) for k in key], *[F.col("_first").getField(n).alias(n)
+                                                  for n in names if n not in key])
 
 
 def bind_table(df: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:

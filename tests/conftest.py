@@ -1,13 +1,18 @@
 import os
+import sys
 import tempfile
 
 import pytest
 
-from featurelab.session import build_session
+HERE = os.path.dirname(os.path.abspath(__file__))
+sys.path.insert(0, os.path.dirname(HERE))
+sys.path.insert(0, HERE)
 
 
 @pytest.fixture(scope="session")
 def spark():
+    from featurelab.session import build_session
+
     session = build_session("local[4]", shuffle_partitions=4)
     if not session.conf.get("spark.checkpoint.dir", None):
         root = tempfile.mkdtemp(prefix="featurelab-tests-")
