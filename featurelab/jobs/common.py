@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from featurelab.functions.columns import col
 from featurelab.functions.numeric import as_double
 from featurelab.operators.activity import ACTIVITY_COLUMNS, daily_player_activity
-from featurelab.sources.lines import distinct_lines
+from featurelab.sources.lines import distinct_lines, distinct_lines_where
 from featurelab.sources.tables import LINE_MEASURES, read_table
 
 
@@ -26,6 +26,12 @@ def lines(spark: SparkSession, data_dir: str, columns: Sequence[str], cluster_by
     return distinct_lines(play_logs(spark, data_dir), columns, cluster_by=cluster_by)
 
 
+def screened_lines(spark: SparkSession, data_dir: str, columns: Sequence[str], where) -> DataFrame:
+    """Distinct lines with ``columns`` that satisfy ``where`` (a selective
+    screen), reading the full table but shuffling only candidate lines."""
+    return distinct_lines_where(play_logs(spark, data_dir), columns, where)
+
+
 def measure_lines(spark: SparkSession, data_dir: str, measures: Sequence[str] = LINE_MEASURES,
                   keys: Sequence[str] = ("logid", "logdetailid")) -> DataFrame:
     """Distinct lines with ``keys`` and the measures bound as double."""

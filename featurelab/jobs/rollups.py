@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.columns import col
 from featurelab.functions.numeric import null_skipping_sum
-from featurelab.jobs.common import LINES_SQL, lines
+from featurelab.jobs.common import LINES_SQL, lines, screened_lines
 from featurelab.operators import anomaly, rollup, scaling, selection
 from featurelab.session import run_folder
 from featurelab.sources import sampling, snapshots
@@ -149,7 +149,8 @@ def approx_entity_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def whitelist_screened_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players (whitelist removed) ranked by their lines with playtime >= 3600."""
-    df = _player_lines(spark, data_dir, ["playtime"])
+    long_line = (F.col("playtime") >= 3600) & F.col("pid").isNotNull()
+    df = screened_lines(spark, data_dir, ["pid", "playtime"], long_line)
     kept = sampling.exclude_whitelist(df, read_table(spark, data_dir, "whitelist"))
     return anomaly.search_anomaly(kept, "playtime", 3600, "pid")
 

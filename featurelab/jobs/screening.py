@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from featurelab.functions.columns import col
 from featurelab.functions.numeric import ratio
 from featurelab.functions.transforms import BUILTIN_TRANSFORMS
-from featurelab.jobs.common import (ACTIVITY_SQL, LINES_SQL, activity, lines, measure_lines, sql_draw,
+from featurelab.jobs.common import (ACTIVITY_SQL, LINES_SQL, activity, measure_lines, screened_lines, sql_draw,
                                     sql_log1p, sql_ratio, sql_sqrt)
 from featurelab.operators import anomaly
 from featurelab.session import run_folder
@@ -21,7 +21,8 @@ from featurelab.session import run_folder
 
 def search_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players with lines of ``getgold >= 50000``: hits, their sum and mean."""
-    df = lines(spark, data_dir, ["pid", "getgold"])
+    hit = (F.col("getgold") >= 50000) & F.col("pid").isNotNull()
+    df = screened_lines(spark, data_dir, ["pid", "getgold"], hit)
     return anomaly.search_anomaly(df, "getgold", 50000, "pid")
 
 
@@ -36,7 +37,8 @@ GROUP BY pid ORDER BY mean_getgold DESC, sum_getgold DESC, pid
 def search_anomaly_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """The getgold >= 20000 screen grouped by the server level of a
     (server, pid) key; server ids are trimmed and lower-cased."""
-    df = (lines(spark, data_dir, ["pid", "server_id", "getgold"])
+    hit = (F.col("getgold") >= 20000) & F.col("server_id").isNotNull()
+    df = (screened_lines(spark, data_dir, ["pid", "server_id", "getgold"], hit)
           .withColumn("server", F.lower(F.trim("server_id"))))
     return anomaly.search_anomaly(df, "getgold", 20000, ["server", "pid"], level=0)
 
