@@ -153,6 +153,39 @@ def family_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.family_report(_family_long(spark, data_dir), 10)
 
 
+def _family_sql() -> str:
+    from featurelab.jobs.common import sql_log1p, sql_ratio, sql_sqrt
+    members = [("getgold", "getgold")] + [(f"getgold/{p}", sql_ratio("getgold", p)) for p in FAMILY_MAP["getgold"]]
+    feats = members + [(f"np.log1p({n})", sql_log1p(e)) for n, e in members] + \
+        [(f"np.sqrt({n})", sql_sqrt(e)) for n, e in members]
+    return " UNION ALL ".join(f"SELECT '{n}' AS feature, CAST({e} AS DOUBLE) AS value FROM lines" for n, e in feats)
+
+
+FAMILY_REPORT_SQL = f"""
+WITH {LINES_SQL}, u AS ({_family_sql()}),
+v AS (SELECT * FROM u WHERE value IS NOT NULL AND value <> 0),
+q AS (SELECT feature, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3 FROM v GROUP BY feature),
+w AS (SELECT feature, min(value) FILTER (WHERE value >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+             max(value) FILTER (WHERE value <= q3 + 1.5 * (q3 - q1)) AS upper_whisker
+      FROM v JOIN q USING (feature) GROUP BY feature),
+s AS (SELECT feature, count(*) AS total, count(*) FILTER (WHERE value IS NULL) AS null_count,
+             count(*) FILTER (WHERE value = 0) AS zero_count,
+             count(*) FILTER (WHERE value IS NOT NULL AND value <> 0) AS expressed_count,
+             min(value) AS min, quantile_cont(value, 0.5) AS median, max(value) AS max, avg(value) AS mean,
+             count(*) FILTER (WHERE value IS NOT NULL AND value <> 0 AND value <= 10) AS data_count,
+             count(*) FILTER (WHERE value IS NOT NULL AND value <> 0 AND value > 10) AS outlier_count
+      FROM u GROUP BY feature)
+SELECT s.feature, total, null_count, zero_count, expressed_count, min, median, max, mean, q1, q3,
+       lower_whisker, upper_whisker, data_count, outlier_count
+FROM s LEFT JOIN q USING (feature) LEFT JOIN w USING (feature)
+"""
+
+FAMILY_HISTOGRAMS_SQL = f"""
+WITH {LINES_SQL}, u AS ({_family_sql()}), e AS (SELECT * FROM u WHERE value IS NOT NULL AND value <> 0),
+{_hist_sql("e", "feature")}
+"""
+
+
 def goods_family_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparsity and unrounded summary of the gold goods columns."""
     names = selection.goods_columns(["gold"])

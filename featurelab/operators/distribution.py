@@ -141,16 +141,29 @@ def split_histogram(long: DataFrame, threshold: float, bins: int = 30) -> DataFr
 def family_report(long: DataFrame, threshold: float, accuracy: int | None = None) -> DataFrame:
     """One row per feature: sparsity counts; min, median, max, mean over
     non-NULL values (unrounded); q1, q3 and whiskers of the expressed values;
-    and the expressed values <= and > ``threshold``."""
-    sp = sparsity_profile(long).select("feature", "total", "null_count", "zero_count", "expressed_count")
-    summ = summary_stats(long, None, accuracy)
-    box = box_stats(expressed(long), accuracy).select("feature", "q1", "q3", "lower_whisker", "upper_whisker")
-    v = F.col("value")
-    split = expressed(long).groupBy("feature").agg(
-        F.count_if(v <= F.lit(float(threshold))).alias("data_count"),
-        F.count_if(v > F.lit(float(threshold))).alias("outlier_count"))
-    out = sp.join(summ, "feature", "left").join(box, "feature", "left").join(split, "feature", "left")
+    and the expressed values <= and > ``threshold``.
+
+    Counts and moments come from one aggregate; the median of all values and
+    the quartiles of the expressed values from one quantile pass grouped by
+    (feature, value set)."""
+    v, e, t = F.col("value"), is_expressed(), F.lit(float(threshold))
+    stats = long.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("total"), F.count_if(v.isNull()).alias("null_count"),
+        F.count_if(v == 0).alias("zero_count"), F.count_if(e).alias("expressed_count"),
+        F.min(v).alias("min"), F.max(v).alias("max"), F.avg(v).alias("mean"),
+        F.count_if(e & (v <= t)).alias("data_count"), F.count_if(e & (v > t)).alias("outlier_count"))
+    both = (long.where(v.isNotNull()).withColumn("set", F.lit("all"))
+            .unionByName(long.where(e).withColumn("set", F.lit("expressed"))))
+    q = quantiles(both, ["feature", "set"], [0.25, 0.5, 0.75], ["q1", "q2", "q3"], accuracy)
+    med = q.where(F.col("set") == "all").select("feature", F.col("q2").alias("median"))
+    box = q.where(F.col("set") == "expressed").select(
+        "feature", "q1", "q3", (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo"),
+        (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("hi"))
+    # one row per feature: bounded by the number of features
+    whiskers = (long.where(e).join(F.broadcast(box.select("feature", "lo", "hi")), "feature")
+                .groupBy("feature").agg(F.min(F.when(v >= F.col("lo"), v)).alias("lower_whisker"),
+                                        F.max(F.when(v <= F.col("hi"), v)).alias("upper_whisker")))
+    out = (stats.join(med, "feature", "left").join(box.drop("lo", "hi"), "feature", "left")
+           .join(whiskers, "feature", "left"))
     return out.select("feature", "total", "null_count", "zero_count", "expressed_count", "min", "median",
-                      "max", "mean", "q1", "q3", "lower_whisker", "upper_whisker",
-                      F.coalesce("data_count", F.lit(0)).alias("data_count"),
-                      F.coalesce("outlier_count", F.lit(0)).alias("outlier_count"))
+                      "max", "mean", "q1", "q3", "lower_whisker", "upper_whisker", "data_count", "outlier_count")
