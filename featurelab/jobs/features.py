@@ -377,3 +377,22 @@ SELECT {KEY_SQL}, getgold, {_GK} AS getgold_per_kills, {sql_log1p(_GK)} AS log1p
        {sql_ratio("getexp", "playtime")} AS getexp_per_playtime
 FROM lines
 """
+
+
+def replay_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the saved plan 'spend_shape' (bare names, trimmed, first
+    position of a repeat kept) on every line, columns named plainly."""
+    raw = play_logs(spark, data_dir)
+    plan, names = plan_from_picks(read_table(spark, data_dir, "feature_picks"), "spend_shape", raw.columns)
+    df = lines(spark, data_dir, plan.sources())
+    return plan.apply(df, KEY, names, plain=True)
+
+
+_UP = sql_ratio("usegold", "playtime")
+_UM = sql_ratio("usegem", "mygem")
+REPLAY_FEATURES_SQL = f"""
+WITH {LINES_SQL}
+SELECT {KEY_SQL}, {_UP} AS usegold_per_playtime, {sql_log1p("usegold")} AS log1p_usegold, usegold, mygold,
+       {_UM} AS usegem_per_mygem, {sql_log1p(_UM)} AS log1p_usegem_per_mygem
+FROM lines
+"""

@@ -39,6 +39,54 @@ WITH {LINES_SQL}
 SELECT pid, {", ".join(_rollup_sql(b) for b in ROLLUP_BASES)} FROM lines WHERE pid IS NOT NULL GROUP BY pid
 """
 
+def _subset(spark: SparkSession, data_dir: str, aggregates: list[str]) -> DataFrame:
+    return rollup.entity_rollup(_player_lines(spark, data_dir, ROLLUP_BASES), "pid", ROLLUP_BASES, aggregates)
+
+
+def entity_sum_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player: sum (0 when no values) and non-NULL count of each base."""
+    return _subset(spark, data_dir, ["sum", "count"])
+
+
+def entity_min_max_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player: minimum, maximum and mean of each base."""
+    return _subset(spark, data_dir, ["min", "max", "mean"])
+
+
+def entity_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player: exact interpolated median of each base."""
+    return _subset(spark, data_dir, ["median"])
+
+
+def entity_std(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player: sample standard deviation of each base."""
+    return _subset(spark, data_dir, ["std"])
+
+
+def entity_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player: bias-adjusted skewness of each base."""
+    return _subset(spark, data_dir, ["skew"])
+
+
+_AGG_SQL = {
+    "sum": "coalesce(sum({b}), 0) AS sum_{b}", "count": "count({b}) AS count_{b}", "min": "min({b}) AS min_{b}",
+    "max": "max({b}) AS max_{b}", "mean": "avg({b}) AS mean_{b}",
+    "median": "quantile_cont({b}, 0.5) AS median_{b}", "std": "stddev_samp({b}) AS std_{b}",
+    "skew": "CASE WHEN count({b}) < 3 THEN NULL WHEN var_pop({b}) = 0 THEN 0 ELSE skewness({b}) END AS skew_{b}",
+}
+
+
+def _subset_sql(aggregates: list[str]) -> str:
+    cols = ", ".join(_AGG_SQL[a].format(b=b) for b in ROLLUP_BASES for a in aggregates)
+    return f"WITH {LINES_SQL} SELECT pid, {cols} FROM lines WHERE pid IS NOT NULL GROUP BY pid"
+
+
+ENTITY_SUM_COUNT_SQL = _subset_sql(["sum", "count"])
+ENTITY_MIN_MAX_MEAN_SQL = _subset_sql(["min", "max", "mean"])
+ENTITY_MEDIAN_SQL = _subset_sql(["median"])
+ENTITY_STD_SQL = _subset_sql(["std"])
+ENTITY_SKEW_SQL = _subset_sql(["skew"])
+
 NAMED_AGGREGATES = ["var", "nunique", "sem", "size", "first", "last"]
 
 

@@ -127,8 +127,14 @@ def group_sizes(cum: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     return cum.groupBy(*[col(g) for g in group_cols]).agg(F.sum("cnt").alias("n"))
 
 
+# Groups up to this many values get Spark's exact ``percentile``, whose
+# buffer holds the group's values in one task; larger groups take the
+# distributed prefix-sum path.
+SMALL_GROUP_ROWS = 200_000
+
+
 def exact_quantiles(long: DataFrame, group_cols: Sequence[str], probs: Sequence[float],
-                    names: Sequence[str] | None = None) -> DataFrame:
+                    names: Sequence[str] | None = None, small_group_rows: int = SMALL_GROUP_ROWS) -> DataFrame:
     """Interpolated quantiles of ``value`` per group, one column per prob.
 
     ``long`` has the group columns and a ``value`` column.  The quantile at
@@ -136,13 +142,40 @@ def exact_quantiles(long: DataFrame, group_cols: Sequence[str], probs: Sequence[
     values (0-based), as in the usual "linear" definition.  Groups without
     values are absent.  Output: (group..., n, q_0, q_1, ...) or the given
     ``names``.
+
+    Group sizes are counted first (one partially aggregated pass).  Groups
+    of at most ``small_group_rows`` values use ``percentile``, which then
+    holds a bounded number of values per task; the rest use the distributed
+    prefix sum, so no group, however hot, is gathered into one task.
     """
     groups = list(group_cols)
     names = list(names) if names else [f"q_{i}" for i in range(len(probs))]
     if not groups:
-        out = exact_quantiles(long.withColumn("_all", F.lit(0)), ["_all"], probs, names)
+        out = exact_quantiles(long.withColumn("_all", F.lit(0)), ["_all"], probs, names, small_group_rows)
         return out.drop("_all")
-    cum = cumulative_counts(value_counts(long, groups, "value"), groups)
+    vals = long.where(F.col("value").isNotNull()).select(*[col(g) for g in groups], "value")
+    sizes = vals.groupBy(*[col(g) for g in groups]).agg(F.count(F.lit(1)).alias("n"))
+    large = sizes.where(F.col("n") > small_group_rows).select(*groups).checkpoint(eager=True)
+    n_large = large.count()
+    if n_large == 0:
+        return _percentile_groups(vals, groups, probs, names)
+    # the large groups are few by construction (at most rows / small_group_rows)
+    large_keys = F.broadcast(large) if n_large <= 100_000 else large
+    small = _percentile_groups(vals.join(large_keys, groups, "left_anti"), groups, probs, names)
+    big = _prefix_sum_quantiles(vals.join(large_keys, groups, "left_semi"), groups, probs, names)
+    return small.unionByName(big)
+
+
+def _percentile_groups(vals: DataFrame, groups: list[str], probs: Sequence[float], names: Sequence[str]
+                       ) -> DataFrame:
+    q = F.percentile(F.col("value"), [float(p) for p in probs])
+    agg = vals.groupBy(*[col(g) for g in groups]).agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+    return agg.select(*groups, "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
+
+
+def _prefix_sum_quantiles(vals: DataFrame, groups: list[str], probs: Sequence[float], names: Sequence[str]
+                          ) -> DataFrame:
+    cum = cumulative_counts(value_counts(vals, groups, "value"), groups)
     sizes = group_sizes(cum, groups)
     j = cum.join(sizes, on=groups, how="inner")
     hit_exprs, aggs = [], []
