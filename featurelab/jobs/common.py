@@ -39,6 +39,16 @@ def measure_lines(spark: SparkSession, data_dir: str, measures: Sequence[str] =
     return df.select(*[col(k) for k in keys], *[as_double(col(m)).alias(m) for m in measures])
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and read it from there.
+
+    Used where a job makes several passes over the same de-duplicated lines
+    (quantiles, then fences or fits): the scan and the de-duplication
+    shuffle run once, and a lost executor is recovered from the written
+    table instead of from the raw scan."""
+    return df.checkpoint(eager=True)
+
+
 def activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-player, per-day activity table."""
     return daily_player_activity(lines(spark, data_dir, ACTIVITY_COLUMNS, cluster_by="logid"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featurelab.jobs.common import LINES_SQL, measure_lines
+from featurelab.jobs.common import LINES_SQL, materialize, measure_lines
 from featurelab.operators import distribution, expansion, scaling, selection
 from featurelab.sources.tables import LINE_KEY
 
@@ -15,7 +15,7 @@ FAMILY_MAP = {"getgold": ["kills", "playtime"]}
 
 
 def _long(spark: SparkSession, data_dir: str, features: list[str]) -> DataFrame:
-    return selection.unpivot_features(measure_lines(spark, data_dir, features), KEY, features)
+    return selection.unpivot_features(materialize(measure_lines(spark, data_dir, features)), KEY, features)
 
 
 def _unpivot_sql(features: list[str]) -> str:
@@ -137,7 +137,7 @@ WITH {LINES_SQL}, s AS (SELECT CASE WHEN playtime <= 3600 THEN 'data' ELSE 'data
 def _family_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The getgold family (itself, ratios to kills and playtime, log1p and
     sqrt of each) in long form."""
-    df = measure_lines(spark, data_dir, ["getgold", "kills", "playtime"])
+    df = materialize(measure_lines(spark, data_dir, ["getgold", "kills", "playtime"]))
     wide, plan = expansion.engineer_features(df, ["getgold"], FAMILY_MAP, keys=KEY)
     return selection.unpivot_features(wide, KEY, plan.family("getgold"))
 
@@ -207,7 +207,7 @@ FROM u GROUP BY feature
 
 
 def _scaled_long(spark: SparkSession, data_dir: str, features: list[str]) -> DataFrame:
-    df = measure_lines(spark, data_dir, features)
+    df = materialize(measure_lines(spark, data_dir, features))
     scaled = scaling.fit_robust(df, features).transform(df, features, KEY)
     return selection.unpivot_features(scaled, KEY, features)
 
@@ -249,7 +249,7 @@ s AS (SELECT CASE WHEN playtime <= 3 THEN 'data' ELSE 'data_outlier' END AS side
 
 def scaled_family_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of every robust-scaled member of the getgold family, zeros kept."""
-    df = measure_lines(spark, data_dir, ["getgold", "kills", "playtime"])
+    df = materialize(measure_lines(spark, data_dir, ["getgold", "kills", "playtime"]))
     wide, plan = expansion.engineer_features(df, ["getgold"], FAMILY_MAP, keys=KEY)
     names = plan.family("getgold")
     scaled = scaling.fit_robust(wide, names).transform(wide, names, KEY)

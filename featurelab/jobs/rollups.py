@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.columns import col
 from featurelab.functions.numeric import null_skipping_sum
-from featurelab.jobs.common import LINES_SQL, lines, screened_lines
+from featurelab.jobs.common import LINES_SQL, lines, materialize, screened_lines
 from featurelab.operators import anomaly, rollup, scaling, selection
 from featurelab.session import run_folder
 from featurelab.sources import sampling, snapshots
@@ -16,15 +16,19 @@ from featurelab.sources.tables import read_table
 ROLLUP_BASES = ["playtime", "getgold", "usegold"]
 
 
-def _player_lines(spark: SparkSession, data_dir: str, measures: list[str], extra: list[str] = ()) -> DataFrame:
+def _player_lines(spark: SparkSession, data_dir: str, measures: list[str], extra: list[str] = (),
+                  passes: int = 1) -> DataFrame:
+    """Distinct lines with pid and measures as double; written once when the
+    job reads them in several passes (medians)."""
     df = lines(spark, data_dir, ["pid", *extra, *measures])
-    return df.select("pid", *extra, *[F.col(m).cast("double").alias(m) for m in measures])
+    df = df.select("pid", *extra, *[F.col(m).cast("double").alias(m) for m in measures])
+    return materialize(df) if passes > 1 else df
 
 
 def entity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum, max, median, min, mean, std, skew and count of playtime, getgold
     and usegold per player."""
-    return rollup.entity_rollup(_player_lines(spark, data_dir, ROLLUP_BASES), "pid", ROLLUP_BASES)
+    return rollup.entity_rollup(_player_lines(spark, data_dir, ROLLUP_BASES, passes=3), "pid", ROLLUP_BASES)
 
 
 def _rollup_sql(b: str) -> str:
@@ -40,7 +44,9 @@ SELECT pid, {", ".join(_rollup_sql(b) for b in ROLLUP_BASES)} FROM lines WHERE p
 """
 
 def _subset(spark: SparkSession, data_dir: str, aggregates: list[str]) -> DataFrame:
-    return rollup.entity_rollup(_player_lines(spark, data_dir, ROLLUP_BASES), "pid", ROLLUP_BASES, aggregates)
+    passes = 3 if "median" in aggregates else 1
+    return rollup.entity_rollup(_player_lines(spark, data_dir, ROLLUP_BASES, passes), "pid", ROLLUP_BASES,
+                                aggregates)
 
 
 def entity_sum_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +137,7 @@ def rollup_scale_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     robust-scale it over players and write that, then rank the players whose
     scaled sum_getgold is at least 3."""
     out = run_folder(spark, "rollup_scale_screen")
-    rolled = rollup.entity_rollup(_player_lines(spark, data_dir, ["getgold", "playtime"]), "pid",
+    rolled = rollup.entity_rollup(_player_lines(spark, data_dir, ["getgold", "playtime"], passes=3), "pid",
                                   ["getgold", "playtime"])
     rolled.write.parquet(f"{out}/players")
     players = spark.read.parquet(f"{out}/players")

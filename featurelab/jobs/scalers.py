@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.jobs.common import LINES_SQL, measure_lines
+from featurelab.jobs.common import LINES_SQL, materialize, measure_lines
 from featurelab.operators import ranks, scaling
 from featurelab.sources.tables import LINE_KEY
 
@@ -14,7 +14,7 @@ SCALE_FEATURES = ["playtime", "kills", "getgold", "usegold"]
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measure_lines(spark, data_dir, SCALE_FEATURES)
+    return materialize(measure_lines(spark, data_dir, SCALE_FEATURES))
 
 
 def scale_robust(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ ROW_NORM_FEATURES = ["getgold", "usegold", "getexp"]
 
 def scale_row_norm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's getgold, usegold, getexp divided by their L2 norm."""
-    df = measure_lines(spark, data_dir, ROW_NORM_FEATURES)
+    df = measure_lines(spark, data_dir, ROW_NORM_FEATURES)   # one pass: nothing to fit
     return scaling.row_normalize(df, ROW_NORM_FEATURES, KEY)
 
 

@@ -13,11 +13,10 @@ version beside it, so an interrupted merge never damages the current one.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurelab.sources.files import list_dirs, path_exists
 from featurelab.sources.lines import clean_doubles
 from featurelab.sources.tables import PLAYER_SNAPSHOTS_SCHEMA
 
@@ -42,27 +41,26 @@ def merge_snapshots(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return current_snapshots(rows)
 
 
-def _versions(path: str) -> list[str]:
-    if not os.path.isdir(path):
-        return []
-    return sorted(d for d in os.listdir(path) if d.startswith("v") and
-                  os.path.exists(os.path.join(path, d, "_SUCCESS")))
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    return [d for d in list_dirs(spark, path)
+            if d.startswith("v") and path_exists(spark, f"{path}/{d}/_SUCCESS")]
 
 
 def upsert(spark: SparkSession, path: str, batch: DataFrame) -> str:
     """Merge ``batch`` into the keyed table at ``path`` (a folder of
     versions ``v00001``, ``v00002``...) and return the new version's path."""
-    versions = _versions(path)
-    current = spark.read.parquet(os.path.join(path, versions[-1])) if versions else None
+    versions = _versions(spark, path)
+    current = spark.read.parquet(f"{path}/{versions[-1]}") if versions else None
     merged = merge_snapshots(current, batch.select(*[c for c in SNAPSHOT_COLUMNS]))
-    nxt = os.path.join(path, f"v{len(versions) + 1:05d}")
+    started = [int(d[1:]) for d in list_dirs(spark, path) if d.startswith("v") and d[1:].isdigit()]
+    nxt = f"{path}/v{max(started, default=0) + 1:05d}"   # an interrupted version is skipped, not reused
     merged.write.parquet(nxt)
     return nxt
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The latest complete version of a keyed table written by :func:`upsert`."""
-    versions = _versions(path)
+    versions = _versions(spark, path)
     if not versions:
         raise FileNotFoundError(f"no version of a keyed table under {path!r}")
-    return spark.read.parquet(os.path.join(path, versions[-1]))
+    return spark.read.parquet(f"{path}/{versions[-1]}")

@@ -20,13 +20,13 @@ re-sent up to a few hours after its first arrival.  Each job runs
 from __future__ import annotations
 
 import datetime as dt
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from featurelab.sources.files import list_dirs, path_exists
 from featurelab.sources.ingest import first_arrivals
 from featurelab.sources.tables import LINE_KEY, PLAY_LOGS_SCHEMA
 
@@ -41,15 +41,6 @@ def read_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int =
             .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on a local or a cluster file system."""
-    if "://" not in path or path.startswith("file:"):
-        return os.path.exists(path.replace("file://", ""))
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
@@ -79,12 +70,10 @@ def read_batches(spark: SparkSession, root: str, schema_columns: Sequence[str] |
 
 
 def committed_batches(spark: SparkSession, root: str) -> list[int]:
-    """Ids of the committed batches under a local ``root``, ascending."""
-    if not os.path.isdir(root):
-        return []
+    """Ids of the committed batches under ``root``, ascending."""
     out = []
-    for d in os.listdir(root):
-        if d.startswith(f"{BATCH}=") and committed(spark, os.path.join(root, d)):
+    for d in list_dirs(spark, root):
+        if d.startswith(f"{BATCH}=") and committed(spark, f"{root}/{d}"):
             out.append(int(d.split("=", 1)[1]))
     return sorted(out)
 
