@@ -45,7 +45,7 @@ SELECT pid, {", ".join(_rollup_sql(b) for b in ROLLUP_BASES)} FROM lines WHERE p
 
 def _subset(spark: SparkSession, data_dir: str, aggregates: list[str]) -> DataFrame:
     passes = 3 if "median" in aggregates else 1
-    return rollup.entity_rollup(_player_lines(spark, data_dir, ROLLUP_BASES, passes), "pid", ROLLUP_BASES,
+    return rollup.entity_rollup(_player_lines(spark, data_dir, ROLLUP_BASES, passes=passes), "pid", ROLLUP_BASES,
                                 aggregates)
 
 
