@@ -6,8 +6,8 @@ logdetailid), the first to arrive (smallest ``ingest_time``) is kept; copies
 agree in every other column.  Server ids are trimmed and lower-cased, NaN
 becomes NULL in double columns and every line gets its ``event_date``.
 
-The copy rule is one ``groupBy`` on the line key with ``min_by`` — partially
-aggregated, keyed by line so no player or server skews it.
+The copy rule is :func:`featurelab.sources.lines.first_arrivals`: one
+shuffle keyed by line, so no player or server skews it.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featurelab.functions.columns import col
+from featurelab.sources.lines import first_arrivals
 from featurelab.sources.tables import LINE_KEY, PLAY_LOGS_SCHEMA
 
 CLEAN_COLUMNS = [f.name for f in PLAY_LOGS_SCHEMA.fields] + ["event_date"]
@@ -41,13 +42,6 @@ def bad_reason():
             .when(F.col("playtime") < 0, F.lit("negative_playtime")))
 
 
-def first_arrivals(lines: DataFrame) -> DataFrame:
-    """Each (logid, logdetailid) once: the copy with the smallest ingest_time."""
-    others = [c for c in lines.columns if c not in LINE_KEY]
-    kept = lines.groupBy(*LINE_KEY).agg(F.min_by(F.struct(*others), "ingest_time").alias("r"))
-    return kept.select(*LINE_KEY, *[F.col(f"r.{c}").alias(c) for c in others]).select(*lines.columns)
-
-
 def split_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantine): distinct first arrivals, split by validity.
     Quarantined rows carry a ``reason`` column."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,25 @@ def clean_doubles(df: DataFrame) -> DataFrame:
     return df.select(*exprs)
 
 
+def first_arrivals(lines: DataFrame, key: Sequence[str] = LINE_KEY, cluster_by: str | None = None) -> DataFrame:
+    """Each key once: the row with the smallest ``ingest_time``.
+
+    One shuffle by the key (or by ``cluster_by``, one of its columns, so a
+    later grouping by that column reuses the partitioning); within it the
+    first arrival time per key is a window minimum and exact copies (rows
+    equal in key and arrival time are copies) are dropped by a hash
+    aggregate on the same partitioning.  There is no map-side sort and no
+    second shuffle, and a key's copies are a handful of rows, so no task is
+    hot whatever the player or server.
+    """
+    keys = [col(k) for k in key]
+    rows = lines.repartition(col(cluster_by)) if cluster_by else lines
+    first_at = F.min("ingest_time").over(Window.partitionBy(*keys))
+    kept = (rows.withColumn("_first_at", first_at)
+            .where(F.col("ingest_time") == F.col("_first_at")).drop("_first_at"))
+    return kept.dropDuplicates().select(*[col(c) for c in lines.columns])
+
+
 def distinct_lines(play_logs: DataFrame, columns: Sequence[str] | None = None,
                    key: Sequence[str] = LINE_KEY, cluster_by: str | None = None) -> DataFrame:
     """Each line once, with ``key`` plus ``columns`` (all columns by default).
@@ -37,9 +56,9 @@ def distinct_lines(play_logs: DataFrame, columns: Sequence[str] | None = None,
     The first arrival (smallest ``ingest_time``) of a line is kept, so the
     result does not depend on the order copies are read in even when a
     re-sent copy differs.  Only the needed columns are read.  ``cluster_by``
-    hash-partitions the lines by one key column first (``logid``), so a
-    later grouping by that column and more reuses the partitioning instead
-    of shuffling again.
+    hash-partitions the lines by one key column (``logid``), so a later
+    grouping by that column and more reuses the partitioning instead of
+    shuffling again.
     """
     names = [f.name for f in play_logs.schema.fields] if columns is None else list(columns)
     names = unique_in_order(list(key) + [n for n in names if n not in key])
@@ -47,15 +66,10 @@ def distinct_lines(play_logs: DataFrame, columns: Sequence[str] | None = None,
     has_arrival = "ingest_time" in play_logs.columns
     read = names + (["ingest_time"] if has_arrival and "ingest_time" not in names else [])
     df = clean_doubles(play_logs.select(*[col(n) for n in read]))
-    if cluster_by is not None:
-        df = df.repartition(col(cluster_by))
     if not has_arrival:
+        df = df.repartition(col(cluster_by)) if cluster_by else df
         return df.dropDuplicates(list(key))
-    others = [n for n in read if n not in key]
-    first = (df.groupBy(*[col(k) for k in key])
-             .agg(F.min_by(F.struct(*[col(n) for n in others]), "ingest_time").alias("_first")))
-    return first.select(*[col(k) for k in key], *[F.col("_first").getField(n).alias(n)
-                                                  for n in names if n not in key])
+    return first_arrivals(df, key, cluster_by).select(*[col(n) for n in names])
 
 
 def distinct_lines_where(play_logs: DataFrame, columns: Sequence[str], where: Column,

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from featurelab.sources.files import list_dirs, path_exists
-from featurelab.sources.ingest import first_arrivals
+from featurelab.sources.lines import first_arrivals
 from featurelab.sources.tables import LINE_KEY, PLAY_LOGS_SCHEMA
 
 BATCH = "batch_id"
