@@ -146,11 +146,11 @@ def synthetic_anomaly_recall(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("base") == "getgold") & (F.col("feature") == RECALL_FEATURE))
     real = measure_lines(spark, data_dir, ["getgold", "kills"]).select(
         BUILTIN_TRANSFORMS["log1p"](ratio(col("getgold"), col("kills"))).alias("value"))
-    threshold = F.lit(8.0)
-    s = synth.agg(F.count(F.lit(1)).alias("synthetic_rows"),
-                  F.count_if(F.col("value") >= threshold).alias("synthetic_hits"))
-    r = real.agg(F.count("value").alias("real_rows"), F.count_if(F.col("value") >= threshold).alias("real_hits"))
-    return s.crossJoin(r)
+    both = (synth.select(F.lit(True).alias("synthetic"), "value")
+            .unionByName(real.select(F.lit(False).alias("synthetic"), "value")))
+    hit, syn, val = F.col("value") >= F.lit(8.0), F.col("synthetic"), F.col("value").isNotNull()
+    return both.agg(F.count_if(syn).alias("synthetic_rows"), F.count_if(syn & hit).alias("synthetic_hits"),
+                    F.count_if(~syn & val).alias("real_rows"), F.count_if(~syn & hit).alias("real_hits"))
 
 
 SYNTHETIC_ANOMALY_RECALL_SQL = f"""

@@ -54,8 +54,8 @@ def synthesize_anomalies(spark: SparkSession, df: DataFrame, partner_map: Mappin
     ``'seed:b:k:q'``.  Then ratios and transforms as in engineer_features.
     Output is long: (base, sample_id, feature, value).
 
-    The column statistics are one global aggregate; the ``n`` sample ids come
-    from ``spark.range`` and meet the one-row statistics in a broadcast join.
+    The column statistics are one global aggregate, read back as literals;
+    the ``n`` sample ids come from ``spark.range``.
     """
     lo, hi = weight_range
     bases = list(partner_map)
@@ -64,17 +64,18 @@ def synthesize_anomalies(spark: SparkSession, df: DataFrame, partner_map: Mappin
         stats_exprs.append(F.max(col(b).cast("double")).alias(f"max::{b}"))
         for p in partner_map[b]:
             stats_exprs.append(F.avg(col(p).cast("double")).alias(f"mean::{b}::{p}"))
-    stats = df.agg(*stats_exprs)
-    ids = spark.range(n).select(F.col("id").cast("int").alias("sample_id"))
-    rows = ids.crossJoin(F.broadcast(stats))   # stats is one row by construction
+    # column maxima and means: one row bounded by the number of columns; it
+    # enters the plan as literals
+    stats = df.agg(*stats_exprs).collect()[0].asDict()
+    rows = spark.range(n).select(F.col("id").cast("int").alias("sample_id"))
     parts = []
     for b in bases:
         key = F.concat_ws(":", F.lit(str(seed)), F.lit(b), F.col("sample_id").cast("string"))
         u_w = uniform_draw(F.concat(key, F.lit(":w")))
         u_q = uniform_draw(F.concat(key, F.lit(":q")))
-        values = {b: F.col(f"`max::{b}`") * (F.lit(lo) + F.lit(hi - lo) * u_w)}
+        values = {b: F.lit(stats[f"max::{b}"]).cast("double") * (F.lit(lo) + F.lit(hi - lo) * u_w)}
         for p in partner_map[b]:
-            values[p] = F.col(f"`mean::{b}::{p}`") * (F.lit(0.5) + F.lit(0.5) * u_q)
+            values[p] = F.lit(stats[f"mean::{b}::{p}"]).cast("double") * (F.lit(0.5) + F.lit(0.5) * u_q)
         sample = rows.select("sample_id", *[v.alias(k) for k, v in values.items()])
         plan = expansion_plan([b], {b: list(partner_map[b])}, functions)
         names = list(partner_map[b]) + [n_ for n_ in plan.names if plan.base_of(n_) == b]

@@ -119,12 +119,10 @@ def histogram(long: DataFrame, group_cols: Sequence[str], bins: int = 30) -> Dat
         *groups, F.least(F.floor((F.col("value") - F.col("lo")) * bins / (F.col("hi") - F.col("lo"))),
                          F.lit(bins - 1)).cast("int").alias("bin"))
     counts = binned.groupBy(*groups, "bin").agg(F.count(F.lit(1)).alias("count"))
-    spark = long.sparkSession
-    all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     width = (F.col("hi") - F.col("lo")) / bins
-    grid = rng.crossJoin(F.broadcast(all_bins)).select(
-        *groups, "bin", (F.col("lo") + F.col("bin") * width).alias("bin_lo"),
-        (F.col("lo") + (F.col("bin") + 1) * width).alias("bin_hi"))
+    grid = (rng.select(*groups, "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+            .select(*groups, "bin", (F.col("lo") + F.col("bin") * width).alias("bin_lo"),
+                    (F.col("lo") + (F.col("bin") + 1) * width).alias("bin_hi")))
     return (grid.join(counts, [*groups, "bin"], "left")
             .select(*groups, "bin", "bin_lo", "bin_hi", F.coalesce("count", F.lit(0)).cast("long").alias("count")))
 

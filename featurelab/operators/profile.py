@@ -34,17 +34,23 @@ def _present(c: Column, dtype) -> Column:
 
 def profile_overview(df: DataFrame) -> DataFrame:
     """One row: n_rows, n_columns, missing_cells, missing_share and
-    duplicate_rows (rows equal in every column, NULLs and NaNs equal)."""
+    duplicate_rows (rows equal in every column, NULLs and NaNs equal).
+
+    Rows are grouped by all columns once (partially aggregated); equal rows
+    share their missing cells, so the missing count of a group is its row
+    count times its own missing cells."""
     fields = df.schema.fields
-    missing = sum((F.count_if(_missing(col(f.name), f.dataType)) for f in fields), F.lit(0))
-    base = df.agg(F.count(F.lit(1)).alias("n_rows"), missing.cast("long").alias("missing_cells"))
-    distinct = df.groupBy(*[col(f.name) for f in fields]).agg(F.count(F.lit(1)).alias("c")) \
-        .agg(F.count(F.lit(1)).alias("distinct_rows"))
+    row_missing = sum((F.when(_missing(col(f.name), f.dataType), 1).otherwise(0) for f in fields), F.lit(0))
+    groups = df.groupBy(*[col(f.name) for f in fields]).agg(F.count(F.lit(1)).alias("c"),
+                                                            F.first(row_missing).alias("m"))
     n_cols = len(fields)
-    return base.crossJoin(distinct).select(
-        "n_rows", F.lit(n_cols).cast("int").alias("n_columns"), "missing_cells",
+    totals = groups.agg(F.sum("c").alias("n_rows"), F.count(F.lit(1)).alias("distinct_rows"),
+                        F.sum(F.col("c") * F.col("m")).alias("missing_cells"))
+    return totals.select(
+        F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"), F.lit(n_cols).cast("int").alias("n_columns"),
+        F.coalesce("missing_cells", F.lit(0)).cast("long").alias("missing_cells"),
         (F.col("missing_cells") / (F.col("n_rows") * n_cols)).alias("missing_share"),
-        (F.col("n_rows") - F.col("distinct_rows")).alias("duplicate_rows"))
+        (F.coalesce("n_rows", F.lit(0)) - F.col("distinct_rows")).cast("long").alias("duplicate_rows"))
 
 
 def _kind(dtype) -> str:
