@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from featurelab.functions.columns import check_columns, col, plain_name, unique_in_order
+from featurelab.functions.columns import check_columns, plain_name, unique_in_order
 from featurelab.functions.numeric import ROW_REDUCERS
 from featurelab.functions.transforms import resolve_transforms
 from featurelab.plans.feature_plan import (FeaturePlan, column_spec, merge_spec, product_spec,

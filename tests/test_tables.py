@@ -106,3 +106,19 @@ def test_streamed_screen_equals_the_batch_screen(spark, threshold):
         q.awaitTermination()
     got = [tuple(r) for r in jobs.read_screen(spark, out, "getgold").collect()]
     assert got == [(8, 1, 5.0, 5.0), (7, 2, 6.0, 3.0)]
+
+
+def test_streamed_daily_activity_drops_lines_later_than_six_days(spark):
+    root = run_folder(spark, "activity_test")
+    source, out = f"{root}/source", f"{root}/out"
+    on_time = [_line(1, 1, 7, 10, playtime=5.0), _line(1, 2, 7, 10, playtime=1.0), _line(2, 1, 7, 20, playtime=2.0)]
+    copy = [_line(2, 1, 7, 200, playtime=2.0)]
+    too_late = [_line(3, 1, 7, 7 * 24 * 60, playtime=100.0)]
+    for rows in (on_time, copy, too_late):
+        _lines(spark, rows).coalesce(1).write.mode("append").parquet(source)
+        q = jobs.activity_stream(batches.read_log_stream(spark, source), out)
+        q.awaitTermination()
+    rows = jobs.read_activity(spark, out).collect()
+    assert len(rows) == 1
+    day = rows[0]
+    assert (day["pid"], day["dt"], day["lines"], day["actions"], day["playtime"]) == (7, T0.date(), 3, 2, 8.0)
