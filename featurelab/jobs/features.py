@@ -26,6 +26,11 @@ KEY = list(LINE_KEY)
 KEY_SQL = "logid, logdetailid"
 
 
+def _columns_of(partner_map: dict[str, list[str]]) -> list[str]:
+    """Bases and partners of a map, in first-use order: the columns to read."""
+    return list(dict.fromkeys(c for b, ps in partner_map.items() for c in [b, *ps]))
+
+
 def bind_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys logid, logdetailid, pid plus the 14 measures as double, NaN and
     infinities NULL; names and types are checked before any job runs."""
@@ -91,7 +96,7 @@ SELECT {KEY_SQL}, max(v) - min(v) AS essence_spread FROM u GROUP BY {KEY_SQL}
 
 def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products of bases getgold, getexp, playtime with playtime and kills."""
-    df = measure_lines(spark, data_dir)
+    df = measure_lines(spark, data_dir, ["getgold", "getexp", "playtime", "kills"])
     out, plan = expansion.interaction_features(df, ["getgold", "getexp", "playtime"],
                                                ["playtime", "kills"], plain=True)
     return out.select(*KEY, *[plain_name(n) for n in plan.names])
@@ -110,7 +115,7 @@ RATIO_MAP = {"getgold": ["kills", "playtime"], "usegold": ["playtime", "mygold"]
 
 def ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """base / (partner + 1) for each partner of each base."""
-    df = measure_lines(spark, data_dir)
+    df = measure_lines(spark, data_dir, _columns_of(RATIO_MAP))
     out, plan = expansion.ratio_features(df, RATIO_MAP, plain=True)
     return out.select(*KEY, *[plain_name(n) for n in plan.names])
 
@@ -137,7 +142,7 @@ ENGINEER_MAP = {"getgold": ["kills", "playtime"], "usegold": ["playtime"]}
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bases getgold (partners kills, playtime) and usegold (partner
     playtime) expanded with log1p and sqrt; all other columns dropped."""
-    df = measure_lines(spark, data_dir)
+    df = measure_lines(spark, data_dir, _columns_of(ENGINEER_MAP))
     out, _ = expansion.engineer_features(df, list(ENGINEER_MAP), ENGINEER_MAP, keys=KEY, plain=True)
     return out
 
@@ -151,7 +156,7 @@ FROM lines
 
 def transform_log1p(spark: SparkSession, data_dir: str) -> DataFrame:
     """log1p_c = ln(1 + c) of getgold, usegold and playtime."""
-    df = measure_lines(spark, data_dir)
+    df = measure_lines(spark, data_dir, ["getgold", "usegold", "playtime"])
     out, plan = expansion.add_transforms(df, ["getgold", "usegold", "playtime"], ["log1p"], plain=True)
     return out.select(*KEY, *[plain_name(n) for n in plan.names])
 
@@ -165,7 +170,7 @@ FROM lines
 
 def transform_sqrt(spark: SparkSession, data_dir: str) -> DataFrame:
     """sqrt_c = the square root of getgold, usegold and playtime."""
-    df = measure_lines(spark, data_dir)
+    df = measure_lines(spark, data_dir, ["getgold", "usegold", "playtime"])
     out, plan = expansion.add_transforms(df, ["getgold", "usegold", "playtime"], ["sqrt"], plain=True)
     return out.select(*KEY, *[plain_name(n) for n in plan.names])
 
@@ -180,7 +185,7 @@ FROM lines
 def transform_named(spark: SparkSession, data_dir: str) -> DataFrame:
     """getexp and getexp/playtime expanded with log10, cbrt and tanh in place
     of the default transforms."""
-    df = measure_lines(spark, data_dir)
+    df = measure_lines(spark, data_dir, ["getexp", "playtime"])
     out, _ = expansion.engineer_features(df, ["getexp"], {"getexp": ["playtime"]},
                                          functions=["log10", "cbrt", "tanh"], keys=KEY, plain=True)
     return out
@@ -200,7 +205,7 @@ FROM lines
 
 def udf_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """getgold and getgold/kills expanded with a caller-supplied 'square'."""
-    df = measure_lines(spark, data_dir)
+    df = measure_lines(spark, data_dir, ["getgold", "kills"])
     out, _ = expansion.engineer_features(df, ["getgold"], {"getgold": ["kills"]},
                                          functions=[("square", lambda c: c * c)], keys=KEY, plain=True)
     return out
@@ -218,7 +223,7 @@ FROM lines
 def essence_merge_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     """essence_total merged from the four essences, then expanded with its
     domain partner playtime and the default transforms."""
-    df = measure_lines(spark, data_dir)
+    df = measure_lines(spark, data_dir, [*ESSENCES, "playtime"])
     _, bases, merge_plan = expansion.merge_base(df, "essence_total", ESSENCES, list(ESSENCES), "sum")
     out, _ = expansion.engineer_features(df, ["essence_total"], {"essence_total": ["playtime"]},
                                          keys=KEY, plain=True, base_plan=merge_plan)
@@ -234,7 +239,7 @@ SELECT {KEY_SQL}, {", ".join(_expanded_sql("essence_total", ["playtime"]))} FROM
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chosen columns usegold, playtime, getgold kept in table order."""
-    df = measure_lines(spark, data_dir)
+    df = measure_lines(spark, data_dir, ["playtime", "getgold", "usegold"])
     out, _ = selection.select_features(df, ["usegold", "playtime", "getgold"], keys=KEY)
     return out
 
@@ -245,7 +250,7 @@ SELECT_FEATURES_SQL = f"WITH {LINES_SQL} SELECT {KEY_SQL}, playtime, getgold, us
 def select_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """The getgold family of a working table that also holds other features:
     chosen by recorded lineage, not by name."""
-    df = measure_lines(spark, data_dir)
+    df = measure_lines(spark, data_dir, ["getgold", "kills", "playtime", "usegold"])
     _, plan = expansion.engineer_features(df, ["getgold"], {"getgold": ["kills", "playtime"]}, keys=KEY)
     _, extra = expansion.ratio_features(df, {"usegold": ["playtime"]})
     plan = plan.merged(extra)
