@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featurelab.functions.columns import col
 from featurelab.functions.numeric import as_double
+from featurelab.session import checkpointed
 from featurelab.operators.activity import ACTIVITY_COLUMNS, daily_player_activity
 from featurelab.sources.lines import distinct_lines, distinct_lines_where
 from featurelab.sources.tables import LINE_MEASURES, read_table
@@ -46,7 +47,7 @@ def materialize(df: DataFrame) -> DataFrame:
     (quantiles, then fences or fits): the scan and the de-duplication
     shuffle run once, and a lost executor is recovered from the written
     table instead of from the raw scan."""
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 def activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featurelab.functions.columns import col
-from featurelab.session import checkpoint_root, ship_library
+from featurelab.session import checkpoint_root, checkpointed, ship_library
 
 PART = "_part"
 IS_TOTAL = "_is_total"
@@ -106,7 +106,7 @@ def cumulative_counts(counts: DataFrame, group_cols: Sequence[str], num_partitio
     fields = [f for f in ranged.schema.fields]
     out_schema = T.StructType(fields + [T.StructField("below", T.LongType()),
                                         T.StructField(IS_TOTAL, T.BooleanType())])
-    local = ranged.mapInPandas(_running_counts(groups), out_schema).checkpoint(eager=True)
+    local = checkpointed(ranged.mapInPandas(_running_counts(groups), out_schema))
     totals = local.where(F.col(IS_TOTAL)).select(PART, *groups, F.col("cnt").alias("part_total"))
     by_group = Window.partitionBy(*[col(g) for g in groups]).orderBy(PART).rowsBetween(
         Window.unboundedPreceding, -1)
@@ -155,7 +155,7 @@ def exact_quantiles(long: DataFrame, group_cols: Sequence[str], probs: Sequence[
         return out.drop("_all")
     vals = long.where(F.col("value").isNotNull()).select(*[col(g) for g in groups], "value")
     sizes = vals.groupBy(*[col(g) for g in groups]).agg(F.count(F.lit(1)).alias("n"))
-    large = sizes.where(F.col("n") > small_group_rows).select(*groups).checkpoint(eager=True)
+    large = checkpointed(sizes.where(F.col("n") > small_group_rows).select(*groups))
     n_large = large.count()
     if n_large == 0:
         return _percentile_groups(vals, groups, probs, names)

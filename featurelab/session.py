@@ -49,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
+        if root.startswith("file:"):
+            root = "/" + root[len("file:"):].lstrip("/")
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
@@ -56,10 +58,20 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; name a folder every executor can reach")
     root = tempfile.mkdtemp(prefix="featurelab-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 
+def checkpointed(df):
+    """``df`` written to the checkpoint folder and read back from there.
+
+    A reliable checkpoint: it cuts the lineage (a lost executor is recovered
+    from the written table) and makes a result that is read several times
+    the same every time.  The folder is resolved first, as in
+    :func:`checkpoint_root`."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job``, never used by an earlier run."""
     root = checkpoint_root(spark)

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from featurelab.functions.columns import check_columns, col, unique_in_order
 from featurelab.functions.numeric import as_double, finite_or_null
+from featurelab.session import checkpointed
 from featurelab.sources.tables import LINE_KEY
 
 
@@ -89,7 +90,7 @@ def distinct_lines_where(play_logs: DataFrame, columns: Sequence[str], where: Co
     check_columns(play_logs, names)
     read = names + (["ingest_time"] if "ingest_time" in play_logs.columns and "ingest_time" not in names else [])
     cleaned = clean_doubles(play_logs.select(*[col(n) for n in read]))
-    candidates = cleaned.where(where).select(*[col(k) for k in key]).distinct().checkpoint(eager=True)
+    candidates = checkpointed(cleaned.where(where).select(*[col(k) for k in key]).distinct())
     if candidates.count() <= broadcast_rows:
         candidates = F.broadcast(candidates)
     narrowed = play_logs.join(candidates, list(key), "left_semi")
