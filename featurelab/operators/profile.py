@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from featurelab.functions.columns import col
 from featurelab.functions.stats import adjusted_kurtosis, adjusted_skew
 from featurelab.operators import ranks
+from featurelab.session import checkpointed
 
 _FLOATS = (T.DoubleType, T.FloatType)
 _NUMBERS = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -32,25 +33,40 @@ def _present(c: Column, dtype) -> Column:
     return F.when(~F.isnan(c), c) if isinstance(dtype, _FLOATS) else c
 
 
-def profile_overview(df: DataFrame) -> DataFrame:
+def _hash_ready(c: Column, dtype) -> Column:
+    """A value whose hash agrees for values that grouping treats as equal
+    (all NaNs alike, -0.0 as 0.0)."""
+    if isinstance(dtype, _FLOATS):
+        return F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c)
+    return c
+
+
+def profile_overview(df: DataFrame, broadcast_rows: int = 2_000_000) -> DataFrame:
     """One row: n_rows, n_columns, missing_cells, missing_share and
     duplicate_rows (rows equal in every column, NULLs and NaNs equal).
 
-    Rows are grouped by all columns once (partially aggregated); equal rows
-    share their missing cells, so the missing count of a group is its row
-    count times its own missing cells."""
+    Counting duplicates does not shuffle whole rows: a 64-bit hash of each
+    row is counted first, and only rows whose hash occurs more than once —
+    the only rows that can have an equal twin — are compared in full.  The
+    candidate hashes are written once and broadcast when few."""
     fields = df.schema.fields
-    row_missing = sum((F.when(_missing(col(f.name), f.dataType), 1).otherwise(0) for f in fields), F.lit(0))
-    groups = df.groupBy(*[col(f.name) for f in fields]).agg(F.count(F.lit(1)).alias("c"),
-                                                            F.first(row_missing).alias("m"))
     n_cols = len(fields)
-    totals = groups.agg(F.sum("c").alias("n_rows"), F.count(F.lit(1)).alias("distinct_rows"),
-                        F.sum(F.col("c") * F.col("m")).alias("missing_cells"))
-    return totals.select(
-        F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"), F.lit(n_cols).cast("int").alias("n_columns"),
-        F.coalesce("missing_cells", F.lit(0)).cast("long").alias("missing_cells"),
-        (F.col("missing_cells") / (F.col("n_rows") * n_cols)).alias("missing_share"),
-        (F.coalesce("n_rows", F.lit(0)) - F.col("distinct_rows")).cast("long").alias("duplicate_rows"))
+    missing = sum((F.count_if(_missing(col(f.name), f.dataType)) for f in fields), F.lit(0))
+    base = df.agg(F.count(F.lit(1)).alias("n_rows"), missing.cast("long").alias("missing_cells")).collect()[0]
+    row_hash = F.xxhash64(*[_hash_ready(col(f.name), f.dataType) for f in fields]).alias("_h")
+    hashed = df.select("*", row_hash)
+    shared = checkpointed(hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > 1)
+                          .select("_h"))
+    keys = F.broadcast(shared) if shared.count() <= broadcast_rows else shared
+    twins = hashed.join(keys, "_h", "left_semi").drop("_h")
+    dup = (twins.groupBy(*[col(f.name) for f in fields]).agg(F.count(F.lit(1)).alias("c"))
+           .agg(F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).alias("duplicate_rows")))
+    n_rows, missing_cells = int(base["n_rows"]), int(base["missing_cells"])
+    share = missing_cells / (n_rows * n_cols) if n_rows else None
+    return dup.select(F.lit(n_rows).cast("long").alias("n_rows"), F.lit(n_cols).cast("int").alias("n_columns"),
+                      F.lit(missing_cells).cast("long").alias("missing_cells"),
+                      F.lit(share).cast("double").alias("missing_share"),
+                      F.col("duplicate_rows").cast("long").alias("duplicate_rows"))
 
 
 def _kind(dtype) -> str:

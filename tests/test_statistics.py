@@ -119,3 +119,12 @@ def test_spearman_matches_a_brute_force_ranking(spark):
     assert got[("a", "b")]["rho"] == pytest.approx(want, abs=1e-9)
     assert got[("a", "b")]["n"] == len(both)
     assert got[("a", "c")]["rho"] is None
+
+
+def test_overview_counts_nan_and_signed_zero_rows_as_duplicates(spark):
+    from featurelab.operators.profile import profile_overview
+    nan = float("nan")
+    df = spark.createDataFrame([(1, nan, "a"), (1, nan, "a"), (2, 0.0, None), (2, -0.0, None), (3, 1.0, "b")],
+                               "k long, x double, s string")
+    row = profile_overview(df).collect()[0]
+    assert (row["n_rows"], row["missing_cells"], row["duplicate_rows"]) == (5, 4, 2)
