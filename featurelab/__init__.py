@@ -18,6 +18,8 @@ entity and day) into engineered features and screening reports:
                  screening, whitelist filtering and replay.
 * ``jobs``       end-to-end jobs that read a folder of tables and return a
                  result DataFrame.
+* ``frame``      ``FeatureFrame``, an immutable handle that chains the steps
+                 above on one working table.
 """
 
-__all__ = ["functions", "sources", "operators", "plans", "streaming", "jobs"]
+__all__ = ["functions", "sources", "operators", "plans", "streaming", "jobs", "frame"]

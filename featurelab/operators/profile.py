@@ -104,10 +104,6 @@ def profile_columns(df: DataFrame, approx: bool = False, rsd: float = 0.02) -> D
     return out.select("feature", "distinct", "missing", "infinite", cls.alias("class"), "_rows", "ordinal")
 
 
-NUMERIC_STATS = ["mean", "std", "variance", "min", "max", "range", "p5", "p25", "p50", "p75", "p95", "iqr",
-                 "skew", "kurtosis", "sum", "mad", "cv", "zeros"]
-
-
 def profile_numeric(df: DataFrame, columns: Sequence[str] | None = None, accuracy: int | None = None) -> DataFrame:
     """Per numeric column, over finite non-missing values: moments
     (bias-adjusted skew and excess kurtosis), interpolated percentiles 5 to
