@@ -41,7 +41,7 @@ def allocation(band: int, percent: int, sets: int) -> tuple[int, int, int]:
     ``most`` by the spare ones, whose number of weak segments (under ``WEAK``
     shingles, shared by chance) a set may leave out.  The cheapest split is
     taken: keys written plus partners met by chance, which grow with the number
-    of sets and fall fourfold with each shingle of a segment."""
+    of sets and fall eightfold with each shingle of a segment."""
     most = (100 - percent) * 2 * band_top(band) // (100 + percent)
     if not most:
         return 0, 0, 0
@@ -50,7 +50,7 @@ def allocation(band: int, percent: int, sets: int) -> tuple[int, int, int]:
     def cost(deleting: int) -> float:
         segments = most + 1 + spare - deleting
         load = band_top(band) / BAND_GROWTH ** 0.5 / segments
-        return (segments + deleting * load) * (1 + sets * 4.0 ** -load)
+        return (segments + deleting * load) * (1 + sets * 8.0 ** -load)
 
     deleting = min(range((most + 1) // 2 + 1), key=cost)
     return most + 1 + spare - deleting, deleting, spare
