@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurelab.llm.links import components
@@ -144,7 +144,8 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
 
     Equal sets are one set from the start, so copies cost nothing.  The sets
     that share a key form a group around the smallest of them, each compared
-    with that one first.  Only groups that this leaves apart are compared
+    with that one first; a set with no other of nearly its size there is left
+    out.  Only groups that this leaves apart are compared
     throughout, in blocks of bounded size that give back what they connect and
     never their pairs."""
     spark = documents.sparkSession
@@ -153,23 +154,27 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     rows = spark.read.parquet(f"{folder}/keys")
     keyed = rows.select("set_id", F.explode("items").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub <> last").select("key", "hub")
-    near = checkpointed(keyed.join(shared, "key").where("set_id <> hub").select("hub", "set_id").distinct())
-    members = near.union(near.select("hub", "hub").distinct())
+    near = keyed.join(shared, "key").where("set_id <> hub").select("hub", "set_id").distinct()
+    sized = rows.where("set_id is not null").select("set_id", "n_shingles").distinct()
+    members = near.union(near.select("hub", "hub").distinct()).join(sized, "set_id")
+    by_size = Window.partitionBy("hub").orderBy("n_shingles")
+    close = [100 * F.least("n_shingles", n) >= percent * F.greatest("n_shingles", n) for n in (F.lag("n_shingles").over(by_size), F.lead("n_shingles").over(by_size))]
+    members = checkpointed(members.withColumns({"_below": close[0], "_above": close[1]}).where("_below or _above").select("hub", "set_id", "n_shingles"))
 
     owners = rows.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     texts = documents.select("doc_id", "text").join(owners.join(members.select("set_id").distinct(), "set_id", "left_semi").select("doc_id"), "doc_id", "left_semi")
-    shingle_sets(texts, size).dropDuplicates(["set_id"]).select("set_id", "n_shingles", "items").write.parquet(f"{folder}/sets")
+    shingle_sets(texts, size).select("set_id", "items").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    both = near.join(sets, "set_id").join(sets.select(F.col("set_id").alias("hub"), F.col("items").alias("hub_items")), "hub")
+    both = members.where("set_id <> hub").join(sets, "set_id").join(sets.select(F.col("set_id").alias("hub"), F.col("items").alias("hub_items")), "hub")
     common = F.size(F.array_intersect("items", "hub_items"))
     links = checkpointed(both.where(100 * common >= percent * (F.size("items") + F.size("hub_items") - common)).select(F.col("set_id").alias("a"), F.col("hub").alias("b")))
     joined = checkpointed(components(links)).withColumnRenamed("id", "set_id")
 
-    placed = members.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")).join(sets, "set_id")
+    placed = members.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     apart = placed.groupBy("hub").agg(F.count("*").alias("n"), F.min("component").alias("c"), F.max("component").alias("d"), F.sum("n_shingles").alias("all"))
     apart = apart.where("n > 2 and c <> d").select("hub", F.ceil(F.col("all") / BLOCK_SHINGLES).alias("parts"))
-    blocks = placed.join(apart, "hub").withColumn("part", F.pmod(F.xxhash64("set_id"), "parts")).withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
+    blocks = placed.join(apart, "hub").join(sets, "set_id").withColumn("part", F.pmod(F.xxhash64("set_id"), "parts")).withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
     blocks = blocks.select("hub", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "set_id", "items")
     more = checkpointed(blocks.groupBy("hub", "i", "j").applyInArrow(lambda t: _connected(t, percent), "a long, b long"))
     joined = checkpointed(components(links.union(more))).withColumnRenamed("id", "set_id")

@@ -44,7 +44,8 @@ def shared_passages(x: np.ndarray, y: np.ndarray, words_least: int, similarity:
 
     With a similarity of 1 they are equal word for word.  Below it, equal runs
     that follow each other closely in both texts are joined while the Jaccard
-    similarity of the passages' five-word shingles allows."""
+    similarity of the passages' five-word shingles allows.  One that lies within
+    another in both texts is left out."""
     a, b = runs(x, SEED), runs(y, SEED)
     least = words_least - SEED + 1
     gap = 0 if similarity >= 1 else 3 * SEED
@@ -67,7 +68,11 @@ def shared_passages(x: np.ndarray, y: np.ndarray, words_least: int, similarity:
                 if alike >= similarity:
                     found.append((s, e + SEED - 1, t, u + SEED - 1, alike))
                     break
-    return found
+    kept: list[tuple[int, int, int, int, float]] = []
+    for p in sorted(found, key=lambda p: p[0] - p[1]):
+        if not any(q[0] <= p[0] and p[1] <= q[1] and q[2] <= p[2] and p[3] <= q[3] for q in kept):
+            kept.append(p)
+    return kept
 
 
 def compare(documents: DataFrame, pairs: DataFrame, folder: str, words_least: int, similarity: float) -> DataFrame:
