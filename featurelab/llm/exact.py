@@ -42,12 +42,13 @@ def sha256(text: Column) -> Column:
 def update_seen(spark: SparkSession, arrivals: str, checkpoint: str, found: str) -> None:
     """Take the rows (``SEEN``) new in folder ``arrivals`` into the state kept at
     ``checkpoint`` and write the digests they change to ``found``, a folder a
-    batch.  A run after a stop or a crash goes on from the state."""
+    batch.  A run after a stop or a crash goes on from the state; a batch taken
+    again then writes equal rows again."""
     rows = spark.readStream.schema(SEEN).parquet(arrivals)
     state = rows.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.min_by("file", "doc_id").alias("keep_file"), F.count("*").alias("group_size"))
 
     def save(batch: DataFrame, number: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{found}/batch={number}")
+        batch.write.mode("append").parquet(f"{found}/batch={number}")
 
     with _state_on_disk(spark):
         state.writeStream.outputMode("update").foreachBatch(save).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
