@@ -53,6 +53,10 @@ def pearson(a: Column, b: Column) -> Column:
                                 F.regr_syy(a, b), F.regr_sxx(a, b))
 
 
+# From here on Student's t is the normal distribution to about nine digits.
+NORMAL_FROM = 1e9
+
+
 def _betacf(a: float, b: float, x: float) -> float:
     """Continued fraction of the incomplete beta function (modified Lentz)."""
     tiny = 1e-300
@@ -99,6 +103,8 @@ def t_two_sided_p(t: float | None, dof: float | None) -> float | None:
         return None
     if math.isinf(t):
         return 0.0
+    if dof >= NORMAL_FROM:
+        return math.erfc(abs(t) / math.sqrt(2.0))
     return regularized_beta(dof / (dof + t * t), dof / 2.0, 0.5)
 
 

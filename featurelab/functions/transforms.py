@@ -50,6 +50,7 @@ BUILTIN_TRANSFORMS: dict[str, Transform] = {
         Transform("cbrt", "np.cbrt", F.cbrt),
         Transform("tanh", "np.tanh", F.tanh),
         Transform("sign", "np.sign", F.signum),
+        Transform("pow", "np.square", lambda c: F.pow(c, F.lit(2.0))),
     ]
 }
 

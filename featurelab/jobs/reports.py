@@ -77,7 +77,7 @@ GROUP BY f.feature, f.n, q1, median, q3, iqr, lower_fence, upper_fence
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of expressed playtime, getgold and usegold."""
-    return distribution.box_stats(distribution.expressed(_long(spark, data_dir, BOX_FEATURES)))
+    return distribution.box_stats(distribution.expressed(_long(spark, data_dir, BOX_FEATURES)), features=BOX_FEATURES)
 
 
 BOX_STATS_SQL = f"""
@@ -88,7 +88,7 @@ WITH {LINES_SQL}, {_unpivot_sql(BOX_FEATURES)}, v AS (SELECT * FROM u WHERE valu
 
 def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics from approximate quartiles (rank error <= 0.001 n)."""
-    return distribution.box_stats(distribution.expressed(_long(spark, data_dir, BOX_FEATURES)), accuracy=10000)
+    return distribution.box_stats(distribution.expressed(_long(spark, data_dir, BOX_FEATURES)), 10000, BOX_FEATURES)
 
 
 def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

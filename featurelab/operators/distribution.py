@@ -54,7 +54,7 @@ def sparsity_profile(long: DataFrame) -> DataFrame:
 def summary_stats(long: DataFrame, digits: int | None = 4, accuracy: int | None = None) -> DataFrame:
     """Per feature over non-NULL values (zeros kept): min, median, max, mean;
     rounded half to even to ``digits`` places unless ``digits`` is None."""
-    basic = long.where(F.col("value").isNotNull()).groupBy("feature").agg(
+    basic = long.groupBy("feature").agg(
         F.min("value").alias("min"), F.max("value").alias("max"), F.avg("value").alias("mean"))
     med = quantiles(long, ["feature"], [0.5], ["median"], accuracy).drop("n")
     out = basic.join(med, "feature", "left")
@@ -72,11 +72,12 @@ def box_fences(long: DataFrame, accuracy: int | None = None) -> DataFrame:
                     (F.col("q3") + 1.5 * iqr).alias("upper_fence"))
 
 
-def box_stats(long: DataFrame, accuracy: int | None = None) -> DataFrame:
+def box_stats(long: DataFrame, accuracy: int | None = None, features: Sequence[str] = ()) -> DataFrame:
     """Box-plot statistics of the non-NULL values of ``long`` per feature:
     quartiles, fences, whiskers (extreme values inside the fences) and the
     number of values outside them.  Filter ``long`` first to choose which
-    values count (e.g. :func:`expressed`)."""
+    values count (e.g. :func:`expressed`).  Each of ``features`` has a row even
+    without values: ``n`` 0 and the rest null."""
     vals = long.where(F.col("value").isNotNull())
     fences = box_fences(vals, accuracy)
     v, lo, hi = F.col("value"), F.col("lower_fence"), F.col("upper_fence")
@@ -85,8 +86,10 @@ def box_stats(long: DataFrame, accuracy: int | None = None) -> DataFrame:
     whiskers = tagged.groupBy("feature").agg(
         F.min(F.when(v >= lo, v)).alias("lower_whisker"), F.max(F.when(v <= hi, v)).alias("upper_whisker"),
         F.count_if((v < lo) | (v > hi)).alias("outliers"))
-    return (fences.join(whiskers, "feature", "left")
-            .select("feature", "n", "q1", "median", "q3", "iqr", "lower_fence", "upper_fence",
+    stats = fences.join(whiskers, "feature", "left")
+    if features:
+        stats = long.sparkSession.createDataFrame([(f,) for f in features], "feature string").join(stats, "feature", "left")
+    return (stats.select("feature", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "q1", "median", "q3", "iqr", "lower_fence", "upper_fence",
                     "lower_whisker", "upper_whisker", "outliers"))
 
 

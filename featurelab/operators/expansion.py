@@ -32,14 +32,14 @@ def merge_base(df: DataFrame, name: str, inputs: Sequence[str], bases: Sequence[
 
     ``reducer`` is ``sum`` (NULL if any input is NULL), ``nansum`` (NULLs
     skipped, 0 when all are NULL), ``max``, ``min``, ``mean`` or a callable
-    from a list of Columns to a Column.  The inputs stay in the table; with
+    from a list of Columns to a Column, kept in the plan under the new base's name.  The inputs stay in the table; with
     ``remove_inputs`` they leave the base list.  Returns the table, the new
     base list and the plan entry.
     """
     check_columns(df, inputs, numeric=True)
     functions = {}
     if callable(reducer):
-        rname = getattr(reducer, "__name__", name)
+        rname = f"{getattr(reducer, '__name__', 'reducer')}:{name}"
         functions[rname] = reducer
     else:
         if reducer not in ROW_REDUCERS:

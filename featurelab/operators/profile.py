@@ -41,14 +41,13 @@ def _hash_ready(c: Column, dtype) -> Column:
     return c
 
 
-def profile_overview(df: DataFrame, broadcast_rows: int = 2_000_000) -> DataFrame:
+def profile_overview(df: DataFrame) -> DataFrame:
     """One row: n_rows, n_columns, missing_cells, missing_share and
     duplicate_rows (rows equal in every column, NULLs and NaNs equal).
 
     Counting duplicates does not shuffle whole rows: a 64-bit hash of each
     row is counted first, and only rows whose hash occurs more than once —
-    the only rows that can have an equal twin — are compared in full.  The
-    candidate hashes are written once and broadcast when few."""
+    the only rows that can have an equal twin — are compared in full."""
     fields = df.schema.fields
     n_cols = len(fields)
     missing = sum((F.count_if(_missing(col(f.name), f.dataType)) for f in fields), F.lit(0))
@@ -57,8 +56,7 @@ def profile_overview(df: DataFrame, broadcast_rows: int = 2_000_000) -> DataFram
     hashed = df.select("*", row_hash)
     shared = checkpointed(hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > 1)
                           .select("_h"))
-    keys = F.broadcast(shared) if shared.count() <= broadcast_rows else shared
-    twins = hashed.join(keys, "_h", "left_semi").drop("_h")
+    twins = hashed.join(shared, "_h", "left_semi").drop("_h")
     dup = (twins.groupBy(*[col(f.name) for f in fields]).agg(F.count(F.lit(1)).alias("c"))
            .agg(F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).alias("duplicate_rows")))
     n_rows, missing_cells = int(base["n_rows"]), int(base["missing_cells"])
@@ -130,7 +128,9 @@ def profile_numeric(df: DataFrame, columns: Sequence[str] | None = None, accurac
     means = F.broadcast(moments.select("feature", F.col("mean").alias("_m")))
     mad = long.join(means, "feature").groupBy("feature").agg(F.avg(F.abs(x - F.col("_m"))).alias("mad"))
     order = F.array_position(F.array(*[F.lit(f.name) for f in fields]), F.col("feature"))
-    out = moments.join(pct, "feature", "left").join(mad, "feature", "left")
+    named = df.sparkSession.createDataFrame([(f.name,) for f in fields], "feature string")
+    out = named.join(moments, "feature", "left").join(pct, "feature", "left").join(mad, "feature", "left")
+    out = out.withColumns({"zeros": F.coalesce("zeros", F.lit(0)), **{c: F.when(F.col("variance") > 0, F.col(c)) for c in ("skew", "kurtosis")}})
     cv = F.when(F.col("mean") != 0, F.col("std") / F.col("mean"))
     return (out.select("feature", "mean", "std", "variance", "min", "max", (F.col("max") - F.col("min")).alias("range"),
                        *names, (F.col("p75") - F.col("p25")).alias("iqr"), "skew", "kurtosis", "sum", "mad",
@@ -180,7 +180,7 @@ def date_ranges(df: DataFrame, columns: Sequence[str], prefix: str = "") -> Data
         F.struct(F.lit(prefix + c).alias("feature"), F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"))
         for i, c in enumerate(columns)]))
     out = row.select(recs.alias("r")).select("r.*")
-    span = (F.unix_micros(F.col("max").cast("timestamp")) - F.unix_micros(F.col("min").cast("timestamp"))) / 1e6
+    span = F.expr("CAST(CAST(max - min AS INTERVAL SECOND) AS DECIMAL(18, 6))").cast("double")
     return out.select("feature", "min", "max", span.alias("span_seconds"))
 
 

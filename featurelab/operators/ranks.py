@@ -10,9 +10,9 @@ owns a third of all lines.  Here ranks come from a distributed prefix sum:
 2. range-partition those counts by (group, value) and sort within each
    partition — a hot group is spread over many partitions by its values;
 3. in each partition, a pandas pass (Arrow batches) computes running counts
-   per group and the partition's total per group;
-4. the per-partition totals (at most partitions x groups rows) give each
-   partition's offset, which is joined back.
+   per group and the totals of its first and last group;
+4. the totals of the groups at the partitions' edges (two rows a partition)
+   give what other partitions hold of a group, which is joined back.
 
 The result has, per (group, value): ``cnt`` and ``below``, the number of
 values in the group smaller than it.  Average ranks and interpolated
@@ -44,49 +44,49 @@ def value_counts(df: DataFrame, group_cols: Sequence[str], value_col: str) -> Da
 
 def _running_counts(group_cols: list[str]):
     """pandas pass over one sorted partition: ``below`` within the partition,
-    plus one total row per group present in the partition.  Vectorised per
-    Arrow batch; the running count of the last group carries across
-    batches."""
+    then the totals of its first and its last group, the only ones that may go
+    on in other partitions.  The running count of a group carries across Arrow
+    batches, wherever they end.  A null is a group key like any other."""
+
+    def key_at(pdf, i):
+        return tuple(None if pd.isna(v) else v for v in pdf[group_cols].iloc[i]) if group_cols else ()
 
     def run(batches):
-        carry_key, carry, part = None, 0, None
-        totals: dict = {}
+        part, key, carry, totals = None, None, 0, []
         for pdf in batches:
             if pdf.empty:
                 continue
             pdf = pdf.reset_index(drop=True)
             part = int(pdf[PART].iloc[0])
             cnt = pdf["cnt"].astype("int64")
-            if group_cols:
-                keys = pdf[group_cols]
-                starts = (keys != keys.shift()).any(axis=1)
-                starts.iloc[0] = True
-                gid = starts.cumsum()
-                below = cnt.groupby(gid).cumsum() - cnt
-                first_key = tuple(keys.iloc[0])
-                if first_key == carry_key:
-                    below = below + (gid == 1) * carry
-                ends = pdf.index[(gid != gid.shift(-1))]
-                for i in ends[:-1]:
-                    totals[tuple(keys.iloc[i])] = int(below.iloc[i] + cnt.iloc[i])
-                last = ends[-1]
-                carry_key = tuple(keys.iloc[last])
-                carry = int(below.iloc[last] + cnt.iloc[last])
-            else:
-                below = cnt.cumsum() - cnt + carry
-                carry_key, carry = (), int(below.iloc[-1] + cnt.iloc[-1])
-            out = pdf.assign(below=below.astype("int64"))
-            out[IS_TOTAL] = False
-            yield out
-        if carry_key is not None:
-            totals[carry_key] = carry
-            rows = [list(k) + [None, t, part, 0, True] for k, t in totals.items()]
-            tot = pd.DataFrame(rows, columns=list(group_cols) + ["value", "cnt", PART, "below", IS_TOTAL])
+            code = pdf.groupby(group_cols, dropna=False, sort=False).ngroup() if group_cols else pd.Series(0, pdf.index)
+            below = cnt.groupby(code).cumsum() - cnt
+            if key_at(pdf, 0) == key:
+                below += carry * (code == code.iloc[0])
+            elif key is not None and not totals:
+                totals.append((key, carry))
+            ends = below + cnt
+            if not totals and code.iloc[-1] != code.iloc[0]:
+                totals.append((key_at(pdf, 0), int(ends[code == code.iloc[0]].iloc[-1])))
+            key, carry = key_at(pdf, -1), int(ends.iloc[-1])
+            yield pdf.assign(below=below.astype("int64"), **{IS_TOTAL: False})
+        if key is not None:
+            rows = [[*k, None, total, part, 0, True] for k, total in [*totals, (key, carry)]]
+            tot = pd.DataFrame(rows, columns=[*group_cols, "value", "cnt", PART, "below", IS_TOTAL])
             yield tot.astype({"cnt": "int64", PART: "int32", "below": "int64"})
 
     return run
 
 
+def _with_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join on ``keys`` where nulls match each other."""
+    named = right.select(*[col(k).alias(f"_r_{k}") if k in keys else col(k) for k in right.columns])
+    if not keys:
+        return left.join(named)
+    same = [col(k).eqNullSafe(col(f"_r_{k}")) for k in keys]
+    return left.join(named, same, "left").drop(*[f"_r_{k}" for k in keys])
+
+
 def cumulative_counts(counts: DataFrame, group_cols: Sequence[str], num_partitions: int | None = None
                       ) -> DataFrame:
     """Add ``below``: per group, the number of values smaller than ``value``.
@@ -113,8 +113,9 @@ def cumulative_counts(counts: DataFrame, group_cols: Sequence[str], num_partitio
     offsets = totals.select(PART, *groups,
                             F.coalesce(F.sum("part_total").over(by_group), F.lit(0)).alias("offset"))
     rows = local.where(~F.col(IS_TOTAL))
-    joined = rows.join(offsets, on=[PART, *groups], how="inner")
-    return joined.select(*groups, "value", "cnt", (F.col("below") + F.col("offset")).alias("below"))
+    joined = _with_groups(rows, offsets, [PART, *groups])
+    below = F.col("below") + F.coalesce("offset", F.lit(0))
+    return joined.select(*[col(g) for g in groups], "value", "cnt", below.alias("below"))
 
 
 def average_ranks(cum: DataFrame) -> DataFrame:
@@ -127,57 +128,23 @@ def group_sizes(cum: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     return cum.groupBy(*[col(g) for g in group_cols]).agg(F.sum("cnt").alias("n"))
 
 
-# Groups up to this many values get Spark's exact ``percentile``, whose
-# buffer holds the group's values in one task; larger groups take the
-# distributed prefix-sum path.
-SMALL_GROUP_ROWS = 200_000
-
-
 def exact_quantiles(long: DataFrame, group_cols: Sequence[str], probs: Sequence[float],
-                    names: Sequence[str] | None = None, small_group_rows: int = SMALL_GROUP_ROWS) -> DataFrame:
+                    names: Sequence[str] | None = None) -> DataFrame:
     """Interpolated quantiles of ``value`` per group, one column per prob.
 
     ``long`` has the group columns and a ``value`` column.  The quantile at
     p is x[h] interpolated linearly, h = (n - 1) p over the sorted non-NULL
     values (0-based), as in the usual "linear" definition.  Groups without
     values are absent.  Output: (group..., n, q_0, q_1, ...) or the given
-    ``names``.
-
-    Group sizes are counted first (one partially aggregated pass).  Groups
-    of at most ``small_group_rows`` values use ``percentile``, which then
-    holds a bounded number of values per task; the rest use the distributed
-    prefix sum, so no group, however hot, is gathered into one task.
+    ``names``.  No group, however hot, is gathered into one task.
     """
     groups = list(group_cols)
     names = list(names) if names else [f"q_{i}" for i in range(len(probs))]
     if not groups:
-        out = exact_quantiles(long.withColumn("_all", F.lit(0)), ["_all"], probs, names, small_group_rows)
-        return out.drop("_all")
-    vals = long.where(F.col("value").isNotNull()).select(*[col(g) for g in groups], "value")
-    sizes = vals.groupBy(*[col(g) for g in groups]).agg(F.count(F.lit(1)).alias("n"))
-    large = checkpointed(sizes.where(F.col("n") > small_group_rows).select(*groups))
-    n_large = large.count()
-    if n_large == 0:
-        return _percentile_groups(vals, groups, probs, names)
-    # the large groups are few by construction (at most rows / small_group_rows)
-    large_keys = F.broadcast(large) if n_large <= 100_000 else large
-    small = _percentile_groups(vals.join(large_keys, groups, "left_anti"), groups, probs, names)
-    big = _prefix_sum_quantiles(vals.join(large_keys, groups, "left_semi"), groups, probs, names)
-    return small.unionByName(big)
-
-
-def _percentile_groups(vals: DataFrame, groups: list[str], probs: Sequence[float], names: Sequence[str]
-                       ) -> DataFrame:
-    q = F.percentile(F.col("value"), [float(p) for p in probs])
-    agg = vals.groupBy(*[col(g) for g in groups]).agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-    return agg.select(*groups, "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
-
-
-def _prefix_sum_quantiles(vals: DataFrame, groups: list[str], probs: Sequence[float], names: Sequence[str]
-                          ) -> DataFrame:
-    cum = cumulative_counts(value_counts(vals, groups, "value"), groups)
+        return exact_quantiles(long.withColumn("_all", F.lit(0)), ["_all"], probs, names).drop("_all")
+    cum = cumulative_counts(value_counts(long, groups, "value"), groups)
     sizes = group_sizes(cum, groups)
-    j = cum.join(sizes, on=groups, how="inner")
+    j = _with_groups(cum, sizes, groups)
     hit_exprs, aggs = [], []
     for i, p in enumerate(probs):
         h = (F.col("n") - 1) * F.lit(float(p))

@@ -48,6 +48,10 @@ def aggregate_column(name: str, x: Column, order: Sequence[str] = ()) -> Column
         return F.stddev_samp(x) / F.sqrt(F.count(x))
     if name == "skew":
         return adjusted_skew(x)
+    if name == "product":
+        size = F.exp(F.sum(F.when(x != 0, F.log(F.abs(x)))))
+        sign = 1 - 2 * (F.count_if(x < 0) % 2)
+        return F.when(F.count_if(x == 0) > 0, 0.0).when(F.count(x) > 0, F.coalesce(size, F.lit(1.0)) * sign)
     if name == "count":
         return F.count(x)
     if name == "nunique":

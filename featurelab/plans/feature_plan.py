@@ -235,11 +235,12 @@ def resolve_name(name: str, columns: Sequence[str], offset: float = 1.0,
     return None
 
 
-def resolve_names(names: Sequence[str], columns: Sequence[str], offset: float = 1.0) -> FeaturePlan:
+def resolve_names(names: Sequence[str], columns: Sequence[str], offset: float = 1.0,
+                  labels: Mapping[str, Transform] | None = None) -> FeaturePlan:
     """A plan for a bare name list; an unresolvable name raises naming it."""
     plan = FeaturePlan()
     for n in names:
-        specs = resolve_name(n, columns, offset)
+        specs = resolve_name(n, columns, offset, labels)
         if specs is None:
             raise ValueError(f"feature name {n!r} matches no column or template")
         plan.extend(specs)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from featurelab.functions.transforms import BUILTIN_TRANSFORMS, DEFAULT_TRANSFORMS
 from featurelab.plans.feature_plan import FeaturePlan, resolve_name, resolve_names
 from featurelab.session import ship_library
 
@@ -28,12 +29,15 @@ CLASS_TYPE = T.StructType([
     T.StructField("function", T.StringType()),
 ])
 
+# The functions that a name in a saved plan may use.
+SAVED_TRANSFORMS = {BUILTIN_TRANSFORMS[t].label: BUILTIN_TRANSFORMS[t] for t in DEFAULT_TRANSFORMS}
+
 _FUNCTION_OF_KIND = {"ratio": "divide", "product": "multiply"}
 
 
 def classify_name(name: str, columns: Sequence[str]) -> tuple[str, list[str], str | None]:
     """(kind, direct inputs, function) of a bare feature name."""
-    specs = resolve_name(name, columns)
+    specs = resolve_name(name, columns, labels=SAVED_TRANSFORMS)
     if specs is None:
         return "unknown", [], None
     spec = specs[-1]
@@ -90,4 +94,4 @@ def plan_from_picks(picks: DataFrame, plan_id: str, columns: Sequence[str], offs
     """The feature plan of one saved plan and its names in order; a name that
     resolves to nothing fails, naming it."""
     names = plan_names(picks, plan_id)
-    return resolve_names(names, columns, offset), names
+    return resolve_names(names, columns, offset, SAVED_TRANSFORMS), names

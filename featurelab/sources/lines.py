@@ -74,16 +74,15 @@ def distinct_lines(play_logs: DataFrame, columns: Sequence[str] | None = None,
 
 
 def distinct_lines_where(play_logs: DataFrame, columns: Sequence[str], where: Column,
-                         key: Sequence[str] = LINE_KEY, broadcast_rows: int = 2_000_000) -> DataFrame:
+                         key: Sequence[str] = LINE_KEY) -> DataFrame:
     """The lines of :func:`distinct_lines` that satisfy ``where``, without
     shuffling the lines that cannot.
 
     A line's first arrival can satisfy ``where`` only if some copy does, so
     the keys with a matching copy are found first (one filtered scan and a
     partially aggregated distinct) and written to the checkpoint folder.
-    When there are at most ``broadcast_rows`` of them they are broadcast into
-    a semi join with the lines, so only candidate lines reach the shuffle
-    that picks first arrivals; beyond that the semi join is shuffled.
+    A semi join with them leaves only candidate lines for the shuffle that
+    picks first arrivals.
     ``where`` is applied again to the first arrival.
     """
     names = unique_in_order(list(key) + [n for n in columns if n not in key])
@@ -91,8 +90,6 @@ def distinct_lines_where(play_logs: DataFrame, columns: Sequence[str], where: Co
     read = names + (["ingest_time"] if "ingest_time" in play_logs.columns and "ingest_time" not in names else [])
     cleaned = clean_doubles(play_logs.select(*[col(n) for n in read]))
     candidates = checkpointed(cleaned.where(where).select(*[col(k) for k in key]).distinct())
-    if candidates.count() <= broadcast_rows:
-        candidates = F.broadcast(candidates)
     narrowed = play_logs.join(candidates, list(key), "left_semi")
     return distinct_lines(narrowed, names, key).where(where)
 

@@ -11,7 +11,7 @@ re-sent up to a few hours after its first arrival.  Each job runs
   lines is bounded by the horizon, not by the history.
 * **Writes are idempotent.**  Every output of batch ``n`` goes to its own
   ``batch_id=n`` folder and is skipped when that folder already holds a
-  committed write (``_SUCCESS``), so a batch replayed after a crash never
+  complete write (``_SUCCESS``), so a batch replayed after a crash never
   writes a row twice.  Readers see all committed batches as one table.
 * **Progress survives stops.**  Offsets live in the query's checkpoint
   folder; a restarted query resumes after the last committed batch.
@@ -20,6 +20,7 @@ re-sent up to a few hours after its first arrival.  Each job runs
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +32,9 @@ from featurelab.sources.lines import first_arrivals
 from featurelab.sources.tables import LINE_KEY, PLAY_LOGS_SCHEMA
 
 BATCH = "batch_id"
+WRITE = "write"
 # The seen-keys table: line key, partitioned by batch and hour of arrival.
-SEEN_SCHEMA = "logid bigint, logdetailid bigint, batch_id int, ingest_hour bigint"
+SEEN_SCHEMA = "logid bigint, logdetailid bigint, ingest_hour bigint"
 
 
 def read_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -42,19 +44,26 @@ def read_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int =
 
 
 def committed(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path}/_SUCCESS")
+    return bool(attempts(spark, path))
+
+
+def attempts(spark: SparkSession, path: str) -> list[str]:
+    """The complete write of a batch: one folder, or none yet."""
+    whole = [d for d in list_dirs(spark, path) if path_exists(spark, f"{path}/{d}/_SUCCESS")]
+    return [f"{path}/{d}" for d in whole[:1]]
 
 
 def write_once(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> bool:
     """Write ``df`` to ``path`` unless a committed write is already there.
-    Returns whether it wrote."""
+    Each try has a folder of its own, so what a crash leaves behind is neither
+    read nor removed.  Returns whether it wrote."""
     spark = df.sparkSession
     if committed(spark, path):
         return False
-    writer = df.write.mode("append")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(f"{path}/{WRITE}=w{uuid.uuid4().hex[:12]}")
     return True
 
 
@@ -62,11 +71,15 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root}/{BATCH}={batch_id}"
 
 
-def read_batches(spark: SparkSession, root: str, schema_columns: Sequence[str] | None = None) -> DataFrame:
-    """All committed batches under ``root`` as one table (without batch_id)."""
-    df = spark.read.option("basePath", root).parquet(root)
-    cols = [c for c in (schema_columns or df.columns) if c != BATCH]
-    return df.select(*cols)
+def read_batches(spark: SparkSession, root: str, schema=None, only: Sequence[int] | None = None) -> DataFrame:
+    """The committed batches under ``root`` (all, or ``only`` these) as one table
+    without batch_id.  With a ``schema``, batches without rows can be read too."""
+    chosen = committed_batches(spark, root) if only is None else only
+    paths = [p for b in chosen for p in attempts(spark, batch_path(root, b))]
+    reader = spark.read.option("basePath", root)
+    reader = reader.schema(schema) if schema else reader
+    df = reader.parquet(*paths) if paths or not schema else spark.createDataFrame([], schema)
+    return df.drop(BATCH, WRITE)
 
 
 def committed_batches(spark: SparkSession, root: str) -> list[int]:
@@ -94,8 +107,9 @@ class SeenLines:
         if earliest is None or not committed_batches(spark, self.root):
             return first
         lo = int((earliest - dt.timedelta(hours=self.horizon_hours)).strftime("%Y%m%d%H"))
-        seen = spark.read.schema(SEEN_SCHEMA).option("basePath", self.root).parquet(self.root)
-        recent = seen.where((F.col("ingest_hour") >= lo) & (F.col(BATCH) != batch_id)).select(*LINE_KEY)
+        earlier = [b for b in committed_batches(spark, self.root) if b != batch_id]
+        seen = read_batches(spark, self.root, SEEN_SCHEMA, earlier)
+        recent = seen.where(F.col("ingest_hour") >= lo).select(*LINE_KEY)
         return first.join(recent, list(LINE_KEY), "left_anti")
 
     def remember(self, new: DataFrame, batch_id: int) -> None:

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from featurelab.operators.activity import ACTIVITY_COLUMNS, daily_player_activity
@@ -21,13 +22,22 @@ from featurelab.plans.feature_plan import FeaturePlan
 from featurelab.sources.ingest import CLEAN_COLUMNS, bad_reason, normalize_lines
 from featurelab.sources.lines import clean_doubles
 from featurelab.sources.sampling import exclude_whitelist
-from featurelab.sources.tables import LINE_KEY
+from featurelab.sources.tables import LINE_KEY, PLAY_LOGS_SCHEMA
 from featurelab.streaming.batches import (SeenLines, batch_path, committed_batches, read_batches,
                                           run_batches, write_once)
 
 KEY = list(LINE_KEY)
 
 
+def _schema(columns: Sequence[str], day: str) -> T.StructType:
+    """Declared types of log columns and of the day that files are laid out by."""
+    return T.StructType([*[PLAY_LOGS_SCHEMA[c] for c in columns if c != day], T.StructField(day, T.DateType())])
+
+
+CLEAN_SCHEMA = _schema(CLEAN_COLUMNS, "event_date")
+PENDING_SCHEMA = _schema([*KEY, "ingest_time", *[c for c in ACTIVITY_COLUMNS if c != "logid"]], "dt")
+
+
 def _checkpoint(out: str) -> str:
     return f"{out}/_checkpoint"
 
@@ -50,7 +60,7 @@ def ingest_stream(stream: DataFrame, out: str, horizon_hours: float = 6.0) -> St
 
 
 def read_clean(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/clean").select(*CLEAN_COLUMNS)
+    return read_batches(spark, f"{out}/clean", CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
 
 
 # -- whitelist filter -------------------------------------------------------------
@@ -112,7 +122,7 @@ def screen_stream(stream: DataFrame, out: str, feature: str, threshold: float, k
         part = new.groupBy(key).agg(F.count(F.lit(1)).alias("hit_count"), F.sum(feature).alias("hit_sum"))
         earlier = [b for b in committed_batches(spark, root) if b < batch_id]
         if earlier:
-            prev = spark.read.parquet(batch_path(root, earlier[-1])).select(key, "hit_count", "hit_sum")
+            prev = read_batches(spark, root, only=earlier[-1:]).select(key, "hit_count", "hit_sum")
             part = prev.unionByName(part).groupBy(key).agg(F.sum("hit_count").alias("hit_count"),
                                                            F.sum("hit_sum").alias("hit_sum"))
         write_once(part, batch_path(root, batch_id))
@@ -128,7 +138,7 @@ def read_screen(spark: SparkSession, out: str, feature: str, key: str = "pid") -
     batches = committed_batches(spark, root)
     if not batches:
         raise FileNotFoundError(f"no committed screen under {root!r}")
-    t = spark.read.parquet(batch_path(root, batches[-1]))
+    t = read_batches(spark, root, only=batches[-1:])
     ranked = t.select(key, "hit_count", F.col("hit_sum").alias(f"sum_{feature}"),
                       (F.col("hit_sum") / F.col("hit_count")).alias(f"mean_{feature}"))
     return ranked.orderBy(F.desc(f"mean_{feature}"), F.desc(f"sum_{feature}"), F.asc(key))
@@ -159,7 +169,7 @@ def activity_stream(stream: DataFrame, out: str, lateness_days: int = 6, horizon
         done = _final_day(spark, out, batch_id, lateness_days)
         before = _final_day(spark, out, batch_id - 1, lateness_days)
         if done is not None and (before is None or done > before):
-            pending = read_batches(spark, f"{out}/pending")
+            pending = read_batches(spark, f"{out}/pending", PENDING_SCHEMA)
             days = pending.where((F.col("dt") <= F.lit(done)) & ((F.lit(before).isNull()) | (F.col("dt") > F.lit(before))))
             write_once(daily_player_activity(days.drop("dt")), batch_path(f"{out}/activity", batch_id), ["dt"])
         seen.remember(new, batch_id)
@@ -174,7 +184,7 @@ def _final_day(spark: SparkSession, out: str, upto_batch: int, lateness_days: in
     batches = [b for b in committed_batches(spark, f"{out}/progress") if b <= upto_batch]
     if not batches:
         return None
-    latest = spark.read.parquet(batch_path(f"{out}/progress", batches[-1])).collect()[0][0]
+    latest = read_batches(spark, f"{out}/progress", only=batches[-1:]).collect()[0][0]
     return (latest - dt.timedelta(days=lateness_days + 1)).date()
 
 
@@ -185,10 +195,10 @@ def read_activity(spark: SparkSession, out: str, lateness_days: int = 6) -> Data
             "getgem", "usegem", "mygold", "shop_lines"]
     batches = committed_batches(spark, f"{out}/progress")
     done = _final_day(spark, out, batches[-1], lateness_days) if batches else None
-    pending = read_batches(spark, f"{out}/pending")
+    pending = read_batches(spark, f"{out}/pending", PENDING_SCHEMA)
     open_days = pending if done is None else pending.where(F.col("dt") > F.lit(done))
     provisional = daily_player_activity(open_days.drop("dt")).select(*cols)
     if not committed_batches(spark, f"{out}/activity"):
         return provisional
-    final = read_batches(spark, f"{out}/activity").select(*cols)
+    final = read_batches(spark, f"{out}/activity", provisional.schema).select(*cols)
     return final.unionByName(provisional)

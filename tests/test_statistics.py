@@ -96,9 +96,10 @@ def test_exact_quantiles_match_numpy_with_a_hot_group(spark):
     values = np.round(rng.normal(0, 50, 4000))
     pdf = pd.DataFrame({"g": groups, "value": values})
     df = spark.createDataFrame(pdf)
-    for parts, bound in ((1, 10), (5, 1000), (3, 10_000)):
+    for parts, batch in ((1, 1), (5, 2), (2, 3), (3, 10), (4, 10_000)):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
         spark.conf.set("spark.sql.shuffle.partitions", str(parts))
-        got = ranks.exact_quantiles(df, ["g"], [0.1, 0.5, 0.9], small_group_rows=bound).toPandas().set_index("g")
+        got = ranks.exact_quantiles(df, ["g"], [0.1, 0.5, 0.9]).toPandas().set_index("g")
         for g, sub in pdf.groupby("g"):
             want = np.quantile(sub["value"], [0.1, 0.5, 0.9])
             assert got.loc[g, ["q_0", "q_1", "q_2"]].tolist() == pytest.approx(want.tolist())
