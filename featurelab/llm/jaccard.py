@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.llm.links import components
@@ -24,6 +24,7 @@ from featurelab.session import checkpointed, run_folder, ship_library
 BAND_GROWTH = 1.5
 WEAK = 2
 BLOCK_SHINGLES = 1 << 18
+SKETCH_BITS = 512
 
 
 @lru_cache(None)
@@ -41,16 +42,16 @@ def allocation(band: int, percent: int, sets: int) -> tuple[int, int, int]:
     ``most`` by the spare ones, whose number of weak segments (under ``WEAK``
     shingles, shared by chance) a set may leave out.  The cheapest split is
     taken: keys written plus partners met by chance, which grow with the number
-    of sets and fall eightfold with each shingle of a segment."""
+    of sets and fall 64-fold with each shingle of a segment."""
     most = (100 - percent) * 2 * band_top(band) // (100 + percent)
     if not most:
         return 0, 0, 0
-    spare = 1 + most // 10
+    spare = 1 + most // 25
 
     def cost(deleting: int) -> float:
         segments = most + 1 + spare - deleting
         load = band_top(band) / BAND_GROWTH ** 0.5 / segments
-        return (segments + deleting * load) * (1 + sets * 8.0 ** -load)
+        return (segments + deleting * load) * (1 + sets * 64.0 ** -load)
 
     deleting = min(range((most + 1) // 2 + 1), key=cost)
     return most + 1 + spare - deleting, deleting, spare
@@ -80,6 +81,12 @@ def segment_keys(hashes: np.ndarray, percent: int, sets: int) -> np.ndarray:
     return np.unique(mix(np.concatenate(keys))) if keys else np.zeros(0, np.uint64)
 
 
+def _sketch(hashes: np.ndarray) -> np.ndarray:
+    """For each of ``SKETCH_BITS`` cells, whether an odd number of hashes is there."""
+    cells = np.bincount((hashes % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(cells.astype(np.uint8)).view(np.uint64)
+
+
 def _lists(parts: list[np.ndarray]) -> pa.Array:
     offsets = np.zeros(len(parts) + 1, np.int32)
     np.cumsum([len(p) for p in parts], out=offsets[1:])
@@ -88,8 +95,8 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
 
 
 def shingle_sets(documents: DataFrame, size: int, keys_for: tuple[int, int] | None = None) -> DataFrame:
-    """``doc_id``, ``set_id`` (a hash of the set; null when empty), ``n_shingles``
-    and either the sorted set itself or its index keys, as ``items``."""
+    """``doc_id``, ``set_id`` (a hash of the set; null when empty), ``n_shingles``,
+    a parity ``sketch`` and either the sorted set itself or its index keys, as ``items``."""
 
     def run(batches):
         for batch in batches:
@@ -99,11 +106,11 @@ def shingle_sets(documents: DataFrame, size: int, keys_for: tuple[int, int] | No
                 ids = np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
                 n = np.array([len(s) for s in sets], np.int64)
                 items = [segment_keys(s, *keys_for) if len(s) else s for s in sets] if keys_for else sets
-                yield pa.record_batch([batch["doc_id"].slice(block.first, len(block)), pa.array(ids, mask=n == 0), pa.array(n), _lists(items)],
-                                      ["doc_id", "set_id", "n_shingles", "items"])
+                yield pa.record_batch([batch["doc_id"].slice(block.first, len(block)), pa.array(ids, mask=n == 0), pa.array(n), _lists([_sketch(s) for s in sets]), _lists(items)],
+                                      ["doc_id", "set_id", "n_shingles", "sketch", "items"])
 
     ship_library(documents.sparkSession)
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, set_id long, n_shingles long, items array<long>")
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, set_id long, n_shingles long, sketch array<long>, items array<long>")
 
 
 def _connected(table: pa.Table, percent: int) -> pa.Table:
@@ -143,40 +150,46 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     Other columns are ignored; a repeated ``doc_id`` gives a row each time.
 
     Equal sets are one set from the start, so copies cost nothing.  The sets
-    that share a key form a group around the smallest of them, each compared
-    with that one first; a set with no other of nearly its size there is left
-    out.  Only groups that this leaves apart are compared
+    that share a key form a group.  A set stays in it if its parity sketch allows
+    some other there to be as similar; the sketches never differ in more bits
+    than the sets do in shingles.  All are compared with the smallest id of the
+    group first.  Only groups that this leaves apart are compared
     throughout, in blocks of bounded size that give back what they connect and
-    never their pairs."""
+    never their pairs.  Keys are made anew where they are read: they would take
+    more room than the texts."""
     spark = documents.sparkSession
     folder = run_folder(spark, "near-duplicates")
-    shingle_sets(documents, size, (percent, documents.count())).write.parquet(f"{folder}/keys")
-    rows = spark.read.parquet(f"{folder}/keys")
-    keyed = rows.select("set_id", F.explode("items").alias("key"))
+    signed = shingle_sets(documents, size, (percent, documents.count()))
+    signed.select("doc_id", "set_id", "n_shingles", "sketch").write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    keyed = signed.select("set_id", F.explode("items").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub <> last").select("key", "hub")
     near = keyed.join(shared, "key").where("set_id <> hub").select("hub", "set_id").distinct()
-    sized = rows.where("set_id is not null").select("set_id", "n_shingles").distinct()
-    members = near.union(near.select("hub", "hub").distinct()).join(sized, "set_id")
-    by_size = Window.partitionBy("hub").orderBy("n_shingles")
-    close = [100 * F.least("n_shingles", n) >= percent * F.greatest("n_shingles", n) for n in (F.lag("n_shingles").over(by_size), F.lead("n_shingles").over(by_size))]
-    members = checkpointed(members.withColumns({"_below": close[0], "_above": close[1]}).where("_below or _above").select("hub", "set_id", "n_shingles"))
+    sketched = rows.where("set_id is not null").select("set_id", "n_shingles", "sketch").distinct()
+    met = checkpointed(near.union(near.select("hub", "hub").distinct()).join(sketched, "set_id"))
+    one, two = met.alias("one"), met.alias("two")
+    flips = " + ".join(f"bit_count(one.sketch[{k}] ^ two.sketch[{k}])" for k in range(SKETCH_BITS // 64))
+    alike = F.expr(f"one.hub = two.hub and one.set_id <> two.set_id and ({flips}) * {100 + percent} <= {100 - percent} * (one.n_shingles + two.n_shingles)")
+    close = one.join(two, alike, "left_semi").select(F.col("hub").alias("met_at"), "set_id", "n_shingles")
+    close = checkpointed(close)
+    members = close.join(close.groupBy("met_at").agg(F.min("set_id").alias("hub")), "met_at").select("hub", "set_id", "n_shingles", "met_at")
 
     owners = rows.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     texts = documents.select("doc_id", "text").join(owners.join(members.select("set_id").distinct(), "set_id", "left_semi").select("doc_id"), "doc_id", "left_semi")
     shingle_sets(texts, size).select("set_id", "items").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    both = members.where("set_id <> hub").join(sets, "set_id").join(sets.select(F.col("set_id").alias("hub"), F.col("items").alias("hub_items")), "hub")
+    both = members.where("set_id <> hub").select("hub", "set_id").distinct().join(sets, "set_id").join(sets.select(F.col("set_id").alias("hub"), F.col("items").alias("hub_items")), "hub")
     common = F.size(F.array_intersect("items", "hub_items"))
     links = checkpointed(both.where(100 * common >= percent * (F.size("items") + F.size("hub_items") - common)).select(F.col("set_id").alias("a"), F.col("hub").alias("b")))
     joined = checkpointed(components(links)).withColumnRenamed("id", "set_id")
 
     placed = members.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    apart = placed.groupBy("hub").agg(F.count("*").alias("n"), F.min("component").alias("c"), F.max("component").alias("d"), F.sum("n_shingles").alias("all"))
-    apart = apart.where("n > 2 and c <> d").select("hub", F.ceil(F.col("all") / BLOCK_SHINGLES).alias("parts"))
-    blocks = placed.join(apart, "hub").join(sets, "set_id").withColumn("part", F.pmod(F.xxhash64("set_id"), "parts")).withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
-    blocks = blocks.select("hub", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "set_id", "items")
-    more = checkpointed(blocks.groupBy("hub", "i", "j").applyInArrow(lambda t: _connected(t, percent), "a long, b long"))
+    apart = placed.groupBy("met_at").agg(F.count("*").alias("n"), F.min("component").alias("c"), F.max("component").alias("d"), F.sum("n_shingles").alias("all"))
+    apart = apart.where("n > 2 and c <> d").select("met_at", F.ceil(F.col("all") / BLOCK_SHINGLES).alias("parts"))
+    blocks = placed.join(apart, "met_at").join(sets, "set_id").withColumn("part", F.pmod(F.xxhash64("set_id"), "parts")).withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
+    blocks = blocks.select("met_at", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "set_id", "items")
+    more = checkpointed(blocks.groupBy("met_at", "i", "j").applyInArrow(lambda t: _connected(t, percent), "a long, b long"))
     joined = checkpointed(components(links.union(more))).withColumnRenamed("id", "set_id")
 
     grouped = rows.select("doc_id", "n_shingles", "set_id").join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from featurelab.llm import jaccard
@@ -64,7 +65,17 @@ def test_small_blocks_and_deletions_find_the_same(documents, monkeypatch):
 
 
 def test_larger_collections_get_segments_with_deletions():
-    few, many = jaccard.allocation(5, 90, 1), jaccard.allocation(5, 90, 10 ** 10)
+    """Whatever the split, any two sets that link share a key."""
+    few, many = jaccard.allocation(2, 90, 1), jaccard.allocation(2, 90, 10 ** 10)
     assert few[1] == 0 < many[1]
-    for segments, deleting, spare in (few, many):
-        assert segments + deleting - spare == 10 * 2 * jaccard.band_top(5) // 190 + 1
+    draw = np.random.default_rng(4)
+    for percent in (80, 90):
+        for sets in (1, 10 ** 10, 10 ** 18):
+            for n in (5, 9, 12, 18, 27, 40, 61, 200):
+                for _ in range(20):
+                    base = draw.integers(0, 1 << 63, 2 * n).astype(np.uint64)
+                    out = int(draw.integers(0, n // 5 + 1))
+                    one, two = np.unique(base[:n]), np.unique(base[out:n + int(draw.integers(0, n // 5 + 1))])
+                    common = len(np.intersect1d(one, two))
+                    if 100 * common >= percent * (len(one) + len(two) - common) and len(one) + len(two) > 2 * common:
+                        assert len(np.intersect1d(jaccard.segment_keys(one, percent, sets), jaccard.segment_keys(two, percent, sets)))
