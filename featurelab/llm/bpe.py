@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -40,23 +41,27 @@ class PrefixEncoder:
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.strings = {i: t for t, i in model["vocab"].items()} | {i: t for t, i in self.special.items()}
         ids, mark = model["vocab"], model["end_of_word_suffix"]
-        self.merges, self.made = {}, {}
+        self.ids, self.mark, self.merges, self.made = ids, mark, {}, {}
         for rank, (left, right) in enumerate(model["merges"]):
             pair = ids[left], ids[right]
             self.merges[pair] = rank
             self.made.setdefault(ids[left + right], (rank, *pair))
         self.fits: dict[tuple[int, int], bool] = {}
-        self.automaton = ahocorasick.Automaton()
-        whole: set[int] = set()
-        for token, i in sorted(ids.items(), key=lambda x: self.made.get(x[1], (-1,))[0]):
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        """Finds the tokens that their own text encodes to; decoding needs none."""
+        found, whole = ahocorasick.Automaton(), set()
+        for token, i in sorted(self.ids.items(), key=lambda x: self.made.get(x[1], (-1,))[0]):
             made = self.made.get(i)
             if i not in self.special.values() and (not made or made[1] in whole and made[2] in whole and not self._crossed(made[1], made[2], made[0])):
                 whole.add(i)
-                text = token[:-len(mark)] + END if token.endswith(mark) else token
-                self.automaton.add_word(text, (i, len(text)))
-        self.automaton.make_automaton()
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+                text = token[:-len(self.mark)] + END if token.endswith(self.mark) else token
+                found.add_word(text, (i, len(text)))
+        found.make_automaton()
+        return found
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens that stand at one edge while ``token`` is made, each with
@@ -135,9 +140,15 @@ class PrefixEncoder:
         return " ".join(map(self.strings.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+@lru_cache(2)
+def encoder(file: str) -> PrefixEncoder:
+    """The encoder of a file, made once in a Python worker and kept for its tasks."""
+    return PrefixEncoder(file)
+
+
 def _mapped(table: DataFrame, source: str, target: str, kind: pa.DataType, file: str, method: str) -> DataFrame:
     def run(batches):
-        change = getattr(PrefixEncoder(file), method)
+        change = getattr(encoder(file), method)
         for batch in batches:
             for k in range(0, batch.num_rows, 500):
                 part = batch.slice(k, 500)
