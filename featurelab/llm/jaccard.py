@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +24,15 @@ from featurelab.session import checkpointed, run_folder, ship_library
 
 BAND_GROWTH = 1.5
 WEAK = 2
+CHANCE = 1 / 64
 BLOCK_SHINGLES = 1 << 18
-SKETCH_BITS = 512
+SKETCH_BITS = 256
+#: Cells in which two parity sketches differ; the longer one is folded onto the other.
+FLIPS = """aggregate(sequence(0, least(size(one.sketch), size(two.sketch)) - 1), 0, (n, i) -> n + bit_count(one.sketch[i] ^ two.sketch[i]
+    ^ if(size(one.sketch) > size(two.sketch), one.sketch[i + size(two.sketch)], 0L)
+    ^ if(size(two.sketch) > size(one.sketch), two.sketch[i + size(one.sketch)], 0L)))"""
+PARCEL_KEYS = 1 << 21
+PART_SETS = 1 << 14
 
 
 @lru_cache(None)
@@ -51,7 +59,7 @@ def allocation(band: int, percent: int, sets: int) -> tuple[int, int, int]:
     def cost(deleting: int) -> float:
         segments = most + 1 + spare - deleting
         load = band_top(band) / BAND_GROWTH ** 0.5 / segments
-        return (segments + deleting * load) * (1 + sets * 64.0 ** -load)
+        return (segments + deleting * load) * (1 + sets * CHANCE ** load)
 
     deleting = min(range((most + 1) // 2 + 1), key=cost)
     return most + 1 + spare - deleting, deleting, spare
@@ -82,9 +90,15 @@ def segment_keys(hashes: np.ndarray, percent: int, sets: int) -> np.ndarray:
 
 
 def _sketch(hashes: np.ndarray) -> np.ndarray:
-    """For each of ``SKETCH_BITS`` cells, whether an odd number of hashes is there."""
-    cells = np.bincount((hashes % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
-    return np.packbits(cells.astype(np.uint8)).view(np.uint64)
+    """For each of at least as many cells as hashes, a power of two, whether an
+    odd number of hashes is there."""
+    cells = max(SKETCH_BITS, 1 << (len(hashes) - 1).bit_length()) if len(hashes) else SKETCH_BITS
+    odd = np.bincount((hashes % np.uint64(cells)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
+def _set_id(hashes: np.ndarray) -> int:
+    return int(mix(hashes).sum(dtype=np.uint64).view(np.int64))
 
 
 def _lists(parts: list[np.ndarray]) -> pa.Array:
@@ -94,23 +108,103 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
 
 
-def shingle_sets(documents: DataFrame, size: int, keys_for: tuple[int, int] | None = None) -> DataFrame:
-    """``doc_id``, ``set_id`` (a hash of the set; null when empty), ``n_shingles``,
-    a parity ``sketch`` and either the sorted set itself or its index keys, as ``items``."""
+def shingle_sets(documents: DataFrame, size: int, whole: bool = False) -> DataFrame:
+    """``doc_id``, ``set_id`` (a hash of the set; null when empty), ``n_shingles``
+    and either a parity ``sketch`` or, when ``whole``, the sorted set, as ``items``."""
 
     def run(batches):
         for batch in batches:
             for block in words(batch["text"]):
                 hashes, at = shingles(block, size)
                 sets = [np.unique(hashes[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)]
-                ids = np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
+                ids = np.array([_set_id(s) for s in sets], np.int64)
                 n = np.array([len(s) for s in sets], np.int64)
-                items = [segment_keys(s, *keys_for) if len(s) else s for s in sets] if keys_for else sets
-                yield pa.record_batch([batch["doc_id"].slice(block.first, len(block)), pa.array(ids, mask=n == 0), pa.array(n), _lists([_sketch(s) for s in sets]), _lists(items)],
-                                      ["doc_id", "set_id", "n_shingles", "sketch", "items"])
+                items = _lists(sets if whole else [_sketch(s) for s in sets])
+                yield pa.record_batch([batch["doc_id"].slice(block.first, len(block)), pa.array(ids, mask=n == 0), pa.array(n), items], ["doc_id", "set_id", "n_shingles", "items"])
+
+    ship_library(documents.sparkSession)
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, set_id long, n_shingles long, items array<long>")
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """The values with their bytes of equal weight together, which compresses well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _parcels(keys: np.ndarray, owners: np.ndarray, parts: int, shift: int) -> pa.RecordBatch:
+    """Index entries packed by key range.  Those that share a key here are known
+    to meet and travel apart, to any task; one of them stands for the rest."""
+    order = np.argsort(keys, kind="stable")
+    keys, owners = keys[order], owners[order]
+    first = np.append(True, keys[1:] != keys[:-1])
+    last = np.append(first[1:], True)
+    part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+    rows = []
+    for met, chosen in ((False, first), (True, ~(first & last))):
+        cuts = np.searchsorted(part[chosen], np.arange(parts + 1, dtype=np.uint64))
+        low, ids = keys[chosen].astype(np.uint32), owners[chosen]
+        rows += [((k + shift * met) % parts, k, met, _packed(low[a:b]), _packed(ids[a:b])) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
+    return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.int64(), pa.bool_(), pa.binary(), pa.binary()), strict=True)],
+                           ["target", "part", "met", "keys", "owners"])
+
+
+def meetings(documents: DataFrame, size: int, percent: int, sets: int) -> DataFrame:
+    """``key`` and ``doc_id`` of all index entries whose key several documents have.
+
+    Most keys are met once, so they are shuffled a single time, in packed form,
+    and never become rows.  Each task writes the keys of equal sets once.  A task
+    that reads them holds those of about ``PART_SETS`` sets; a key that very many
+    share comes once from each block of ``PARCEL_KEYS``."""
+    parts = 16 + sets // PART_SETS
+
+    def write(batches):
+        seen, keys, owners, held = set(), [], [], 0
+        shift = TaskContext.get().partitionId() + 1
+        for batch in batches:
+            ids = batch["doc_id"].to_numpy(zero_copy_only=False)
+            for block in words(batch["text"]):
+                hashes, at = shingles(block, size)
+                for i, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)):
+                    own = np.unique(hashes[a:b])
+                    if not len(own) or (set_id := _set_id(own)) in seen:
+                        continue
+                    seen.add(set_id)
+                    keys.append(segment_keys(own, percent, sets))
+                    owners.append(np.full(len(keys[-1]), ids[block.first + i], np.int64))
+                    held += len(keys[-1])
+                    if held >= PARCEL_KEYS:
+                        yield _parcels(np.concatenate(keys), np.concatenate(owners), parts, shift)
+                        keys, owners, held = [], [], 0
+        if held:
+            yield _parcels(np.concatenate(keys), np.concatenate(owners), parts, shift)
+
+    def read(batches):
+        keys, owners = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for batch in batches:
+            for row in batch.to_pylist():
+                key = _unpacked(row["keys"], np.uint32).astype(np.int64) + (row["part"] << 32)
+                ids = _unpacked(row["owners"], np.int64)
+                if row["met"]:
+                    yield pa.record_batch([pa.array(key), pa.array(ids)], ["key", "doc_id"])
+                else:
+                    keys.append(key)
+                    owners.append(ids)
+        key, ids = np.concatenate(keys), np.concatenate(owners)
+        order = np.argsort(key, kind="stable")
+        key, ids = key[order], ids[order]
+        same = np.concatenate([[False], key[1:] == key[:-1], [False]])[:len(key) + 1]
+        often = same[1:] | same[:-1]
+        yield pa.record_batch([pa.array(key[often]), pa.array(ids[often])], ["key", "doc_id"])
 
     ship_library(documents.sparkSession)
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, set_id long, n_shingles long, sketch array<long>, items array<long>")
+    texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    parcels = texts.mapInArrow(write, "target int, part long, met boolean, keys binary, owners binary")
+    return parcels.repartition(parts, "target").mapInArrow(read, "key long, doc_id long")
 
 
 def _connected(table: pa.Table, percent: int) -> pa.Table:
@@ -155,28 +249,28 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     than the sets do in shingles.  All are compared with the smallest id of the
     group first.  Only groups that this leaves apart are compared
     throughout, in blocks of bounded size that give back what they connect and
-    never their pairs.  Keys are made anew where they are read: they would take
-    more room than the texts."""
+    never their pairs."""
     spark = documents.sparkSession
     folder = run_folder(spark, "near-duplicates")
-    signed = shingle_sets(documents, size, (percent, documents.count()))
-    signed.select("doc_id", "set_id", "n_shingles", "sketch").write.parquet(f"{folder}/rows")
+    shingle_sets(documents, size).withColumnRenamed("items", "sketch").write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
-    keyed = signed.select("set_id", F.explode("items").alias("key"))
+    meetings(documents, size, percent, rows.count()).write.parquet(f"{folder}/meetings")
+    keyed = spark.read.parquet(f"{folder}/meetings").join(rows.where("set_id is not null").select("doc_id", "set_id").distinct(), "doc_id").select("key", "set_id")
     shared = keyed.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub <> last").select("key", "hub")
     near = keyed.join(shared, "key").where("set_id <> hub").select("hub", "set_id").distinct()
     sketched = rows.where("set_id is not null").select("set_id", "n_shingles", "sketch").distinct()
     met = checkpointed(near.union(near.select("hub", "hub").distinct()).join(sketched, "set_id"))
     one, two = met.alias("one"), met.alias("two")
-    flips = " + ".join(f"bit_count(one.sketch[{k}] ^ two.sketch[{k}])" for k in range(SKETCH_BITS // 64))
-    alike = F.expr(f"one.hub = two.hub and one.set_id <> two.set_id and ({flips}) * {100 + percent} <= {100 - percent} * (one.n_shingles + two.n_shingles)")
+    alike = F.expr(f"one.hub = two.hub and one.set_id <> two.set_id and {percent} * one.n_shingles <= 100 * two.n_shingles"
+                   f" and {percent} * two.n_shingles <= 100 * one.n_shingles"
+                   f" and {100 + percent} * {FLIPS} <= {100 - percent} * (one.n_shingles + two.n_shingles)")
     close = one.join(two, alike, "left_semi").select(F.col("hub").alias("met_at"), "set_id", "n_shingles")
     close = checkpointed(close)
     members = close.join(close.groupBy("met_at").agg(F.min("set_id").alias("hub")), "met_at").select("hub", "set_id", "n_shingles", "met_at")
 
     owners = rows.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     texts = documents.select("doc_id", "text").join(owners.join(members.select("set_id").distinct(), "set_id", "left_semi").select("doc_id"), "doc_id", "left_semi")
-    shingle_sets(texts, size).select("set_id", "items").write.parquet(f"{folder}/sets")
+    shingle_sets(texts, size, whole=True).select("set_id", "items").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
     both = members.where("set_id <> hub").select("hub", "set_id").distinct().join(sets, "set_id").join(sets.select(F.col("set_id").alias("hub"), F.col("items").alias("hub_items")), "hub")

@@ -79,3 +79,15 @@ def test_larger_collections_get_segments_with_deletions():
                     common = len(np.intersect1d(one, two))
                     if 100 * common >= percent * (len(one) + len(two) - common) and len(one) + len(two) > 2 * common:
                         assert len(np.intersect1d(jaccard.segment_keys(one, percent, sets), jaccard.segment_keys(two, percent, sets)))
+
+
+def test_keys_meet_within_and_between_parcels(documents, monkeypatch):
+    """Small parcels: sets meet in one, in two of a task, and in two tasks."""
+    monkeypatch.setattr(jaccard, "PARCEL_KEYS", 60)
+    rows = [(i, " ".join(f"w{i % 7}x{k}" for k in range(40)) + f" end{i}") for i in range(60)]
+    found = {}
+    for r in jaccard.meetings(documents(rows), 3, 90, 60).collect():
+        found.setdefault(r.key, set()).add(r.doc_id)
+    groups = {frozenset(i for i in range(60) if i % 7 == g) for g in range(7)}
+    assert groups <= {frozenset(ids) for ids in found.values()}
+    assert all(len({i % 7 for i in ids}) == 1 and len(ids) > 1 for ids in found.values())
