@@ -23,8 +23,6 @@ from featurelab.llm.words import mix, shingles, words
 from featurelab.session import checkpointed, run_folder, ship_library
 
 BAND_GROWTH = 1.5
-WEAK = 2
-CHANCE = 1 / 64
 BLOCK_SHINGLES = 1 << 18
 SKETCH_BITS = 256
 #: Cells in which two parity sketches differ; the longer one is folded onto the other.
@@ -47,19 +45,20 @@ def allocation(band: int, percent: int, sets: int) -> tuple[int, int, int]:
 
     Linked sets of the band differ in at most ``most`` shingles.  A plain
     segment counts 1 and one with deletions 2; together they must exceed
-    ``most`` by the spare ones, whose number of weak segments (under ``WEAK``
-    shingles, shared by chance) a set may leave out.  The cheapest split is
-    taken: keys written plus partners met by chance, which grow with the number
-    of sets and fall 64-fold with each shingle of a segment."""
+    ``most`` by the spare ones, which is how many a set may leave out: those
+    with the fewest shingles, which texts share by chance.  All sets rank equal
+    segments alike, so of those that two linked sets share, one stays in both.
+    The cheapest split is taken: keys written plus partners met by chance, which
+    grow with the number of sets and fall 64-fold with each shingle of a segment."""
     most = (100 - percent) * 2 * band_top(band) // (100 + percent)
     if not most:
         return 0, 0, 0
-    spare = 1 + most // 25
+    spare = 1 + most // 8
 
     def cost(deleting: int) -> float:
         segments = most + 1 + spare - deleting
         load = band_top(band) / BAND_GROWTH ** 0.5 / segments
-        return (segments + deleting * load) * (1 + sets * CHANCE ** load)
+        return (segments + deleting * load) * (1 + sets * 64.0 ** -load)
 
     deleting = min(range((most + 1) // 2 + 1), key=cost)
     return most + 1 + spare - deleting, deleting, spare
@@ -80,9 +79,9 @@ def segment_keys(hashes: np.ndarray, percent: int, sets: int) -> np.ndarray:
         cuts = np.searchsorted(place, np.arange(segments + 1, dtype=np.uint64))
         salt = mix(np.arange(segments, dtype=np.uint64) + np.uint64(band << 32))
         plain = sums[cuts[1:]] - sums[cuts[:-1]] + salt
-        weak = np.diff(cuts) < WEAK
-        weak[:deleting] = False
-        keys.append(plain if weak.sum() > spare else plain[~weak])
+        weakest = np.lexsort((plain, np.diff(cuts)))
+        weakest = weakest[weakest >= deleting]
+        keys.append(np.delete(plain, weakest[:spare]))
         if deleting:
             held = slice(0, cuts[deleting])
             keys.append(plain[place[held].astype(np.int64)] - values[held])
