@@ -13,14 +13,16 @@ from featurelab.sources.tables import PLAY_LOGS_SCHEMA, read_table
 
 def ingest_play_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read play_logs with its declared schema, quarantine bad lines, keep
-    each line's first arrival, report unknown items and write the clean
-    table partitioned by event_date; returns the written clean table.
-    Each run writes a fresh folder, so a rerun never appends twice."""
+    each line's first arrival, report unknown items and return the clean lines.
+
+    All lines are written once, by quarantine reason (null for clean ones) and
+    event_date; a day's lines are brought together first, so the number of files
+    follows their size.  Each run writes a fresh folder, so a rerun never
+    appends twice."""
     out = run_folder(spark, "ingest_play_logs")
-    clean, quarantine = ingest.split_lines(play_logs(spark, data_dir))
-    clean.write.partitionBy("event_date").parquet(f"{out}/clean")
-    quarantine.write.parquet(f"{out}/quarantine")
-    written = spark.read.parquet(f"{out}/clean")
+    lines = ingest.judged_lines(play_logs(spark, data_dir))
+    lines.hint("rebalance", "reason", "event_date").write.partitionBy("reason", "event_date").parquet(f"{out}/lines")
+    written = spark.read.schema(lines.schema).parquet(f"{out}/lines").where("reason IS NULL")
     ingest.unknown_items(written, read_table(spark, data_dir, "item_catalog")).write.parquet(f"{out}/unknown_items")
     return written.select(*ingest.CLEAN_COLUMNS)
 

@@ -42,10 +42,15 @@ def bad_reason():
             .when(F.col("playtime") < 0, F.lit("negative_playtime")))
 
 
+def judged_lines(raw: DataFrame) -> DataFrame:
+    """Distinct first arrivals with a ``reason``, null for a clean line."""
+    return first_arrivals(normalize_lines(raw)).withColumn("reason", bad_reason())
+
+
 def split_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantine): distinct first arrivals, split by validity.
     Quarantined rows carry a ``reason`` column."""
-    lines = first_arrivals(normalize_lines(raw)).withColumn("reason", bad_reason())
+    lines = judged_lines(raw)
     clean = lines.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
     quarantine = lines.where(F.col("reason").isNotNull())
     return clean, quarantine
