@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.sources.files import list_dirs, path_exists
-from featurelab.sources.lines import clean_doubles
 from featurelab.sources.tables import PLAYER_SNAPSHOTS_SCHEMA
 
 SNAPSHOT_KEY = ("pid", "snapshot_date")
@@ -26,9 +25,11 @@ SNAPSHOT_COLUMNS = tuple(f.name for f in PLAYER_SNAPSHOTS_SCHEMA.fields)
 
 def current_snapshots(snapshots: DataFrame) -> DataFrame:
     """One row per (pid, snapshot_date), taken whole from its latest dump,
-    with NaN as NULL."""
+    with NaN as NULL; infinities stay."""
+    doubles = [f.name for f in snapshots.schema.fields if f.dataType.typeName() in ("double", "float")]
+    numbers = snapshots.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in doubles})
     others = [c for c in snapshots.columns if c not in SNAPSHOT_KEY]
-    latest = (clean_doubles(snapshots)
+    latest = (numbers
               .groupBy(*SNAPSHOT_KEY)
               .agg(F.max_by(F.struct(*others), "dumped_at").alias("row")))
     return latest.select(*SNAPSHOT_KEY, *[F.col(f"row.{c}").alias(c) for c in others]).select(*snapshots.columns)

@@ -122,3 +122,11 @@ def test_streamed_daily_activity_drops_lines_later_than_six_days(spark):
     assert len(rows) == 1
     day = rows[0]
     assert (day["pid"], day["dt"], day["lines"], day["actions"], day["playtime"]) == (7, T0.date(), 3, 2, 8.0)
+
+
+def test_snapshots_keep_infinities_and_lose_nan(spark):
+    day = dt.date(2026, 6, 1)
+    rows = [(1, day, T0, float("inf"), 2.0), (2, day, T0, float("nan"), None)]
+    dumps = spark.createDataFrame(rows, "pid long, snapshot_date date, dumped_at timestamp_ntz, weapon_1 double, weapon_2 double")
+    found = {r.pid: (r.weapon_1, r.weapon_2) for r in snapshots.current_snapshots(dumps).collect()}
+    assert found == {1: (float("inf"), 2.0), 2: (None, None)}
