@@ -88,6 +88,6 @@ def test_keys_meet_within_and_between_parcels(documents, monkeypatch):
     found = {}
     for r in jaccard.meetings(documents(rows), 3, 90, 60).collect():
         found.setdefault(r.key, set()).add(r.doc_id)
-    groups = {frozenset(i for i in range(60) if i % 7 == g) for g in range(7)}
-    assert groups <= {frozenset(ids) for ids in found.values()}
-    assert all(len({i % 7 for i in ids}) == 1 and len(ids) > 1 for ids in found.values())
+    pairs = {(i, j) for ids in found.values() for i in ids for j in ids if i < j}
+    assert pairs == {(i, j) for i in range(60) for j in range(i + 1, 60) if i % 7 == j % 7}
+    assert all(len(ids) > 1 for ids in found.values())
