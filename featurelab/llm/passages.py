@@ -23,14 +23,23 @@ def runs(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
+def _first_places(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``x`` whose value stands in ``y`` too, and its first place there."""
+    if not len(y):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    order = np.argsort(y, kind="stable")
+    at = order[np.minimum(np.searchsorted(y, x, sorter=order), len(y) - 1)]
+    hits = np.flatnonzero(y[at] == x)
+    return hits, at[hits]
+
+
 def _equal_runs(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]:
     """Longest runs of equal values as (start in x, end in x, shift to y), found
-    from each shared value by extending it left and right."""
-    order = np.argsort(y, kind="stable")
-    at = np.minimum(np.searchsorted(y[order], x), max(len(y) - 1, 0))
-    hits = np.flatnonzero(y[order][at] == x) if len(y) else np.zeros(0, np.int64)
+    from each shared value by extending it left and right.  Values are looked up
+    both ways, so a run that either text repeats is found at every place."""
+    (i, j), (k, m) = _first_places(x, y), _first_places(y, x)
     found = []
-    for shift in np.unique(order[at[hits]] - hits):
+    for shift in np.unique(np.concatenate([j - i, k - m])):
         a, b = max(0, -shift), min(len(x), len(y) - shift)
         same = np.concatenate([[False], x[a:b] == y[a + shift:b + shift], [False]])
         edges = np.flatnonzero(same[1:] != same[:-1]) + a
