@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -47,6 +50,59 @@ def _equal_runs(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _chains(found: list[tuple[int, int, int]], gap: int) -> list[list[tuple[int, int, int]]]:
+    """Equal runs, each joined to the chain of nearest shift that ends at most
+    ``gap`` before it in both texts.  Chains are looked up by their end in y."""
+    chains, ending, width = [], defaultdict(list), gap + SEED + 1
+    for run in found:
+        start, end, shift = run
+        fits = []
+        for place in {(start + shift - gap) // width, (start + shift + SEED) // width}:
+            ending[place] = [c for c in ending[place] if start - c[-1][1] <= gap]
+            fits += [(abs(shift - c[-1][2]), -c[-1][1], place, k) for k, c in enumerate(ending[place])
+                     if -SEED <= start - c[-1][1] and c[-1][1] < end and -SEED <= start + shift - c[-1][1] - c[-1][2] <= gap and c[-1][1] + c[-1][2] < end + shift]
+        if fits:
+            _, _, place, k = min(fits)
+            chain = ending[place].pop(k)
+            chain.append(run)
+        else:
+            chain = [run]
+            chains.append(chain)
+        ending[(end + shift) // width].append(chain)
+    return chains
+
+
+def _stretches(chain: list[tuple[int, int, int]], a: np.ndarray, b: np.ndarray, least: int, similarity: float) -> Iterator[tuple[int, int, int, int, float]]:
+    """The longest stretches of consecutive runs that are long and alike enough."""
+    s, e, t, u = chain[0][0], chain[-1][1], chain[0][0] + chain[0][2], chain[-1][1] + chain[-1][2]
+    if min(e - s, u - t) < least:
+        return
+    common = len(np.intersect1d(a[s:e], b[t:u]))
+    alike = common / (len(np.unique(a[s:e])) + len(np.unique(b[t:u])) - common)
+    if alike >= similarity:
+        yield s, e, t, u, alike
+        return
+    x, y, reach = a[s:e].tolist(), b[t:u].tolist(), 0
+    for i, (first, _, shift) in enumerate(chain):
+        if min(e - first, u - first - shift) < least:
+            break
+        in_x, in_y, common, best = set(), set(), 0, None
+        p, q = first - s, first + shift - t
+        for j, (_, end, moved) in enumerate(chain[i:], i + 1):
+            for own, other, new in ((in_x, in_y, x[p:end - s]), (in_y, in_x, y[q:end + moved - t])):
+                for value in new:
+                    if value not in own:
+                        own.add(value)
+                        common += value in other
+            p, q = end - s, end + moved - t
+            alike = common / (len(in_x) + len(in_y) - common)
+            if j > reach and min(end - first, end + moved - first - shift) >= least and alike >= similarity:
+                best = j, (first, end, first + shift, end + moved, alike)
+        if best:
+            reach = best[0]
+            yield best[1]
+
+
 def shared_passages(x: np.ndarray, y: np.ndarray, words_least: int, similarity: float) -> list[tuple[int, int, int, int, float]]:
     """Passages of at least ``words_least`` words that two texts, given as word
     hashes, share: start and end in each, and their similarity.
@@ -57,26 +113,9 @@ def shared_passages(x: np.ndarray, y: np.ndarray, words_least: int, similarity:
     another in both texts is left out."""
     a, b = runs(x, SEED), runs(y, SEED)
     least = words_least - SEED + 1
-    gap = 0 if similarity >= 1 else 3 * SEED
-    chains: list[list[tuple[int, int, int]]] = []
-    for run in _equal_runs(a, b):
-        for chain in chains[-4:] if gap else []:
-            s, e, shift = chain[-1]
-            if -SEED <= run[0] - e <= gap and -SEED <= run[0] + run[2] - e - shift <= gap:
-                chain.append(run)
-                break
-        else:
-            chains.append([run])
-    found = []
-    for chain in chains:
-        for part in ([chain] if len(chain) == 1 else [chain, *[[run] for run in chain]]):
-            s, e, t, u = part[0][0], part[-1][1], part[0][0] + part[0][2], part[-1][1] + part[-1][2]
-            if min(e - s, u - t) >= least:
-                common = len(np.intersect1d(a[s:e], b[t:u]))
-                alike = common / (len(np.unique(a[s:e])) + len(np.unique(b[t:u])) - common)
-                if alike >= similarity:
-                    found.append((s, e + SEED - 1, t, u + SEED - 1, alike))
-                    break
+    equal = _equal_runs(a, b)
+    chains = _chains(equal, 3 * SEED) if similarity < 1 else [[run] for run in equal]
+    found = [(s, e + SEED - 1, t, u + SEED - 1, alike) for chain in chains for s, e, t, u, alike in _stretches(chain, a, b, least, similarity)]
     kept: list[tuple[int, int, int, int, float]] = []
     for p in sorted(found, key=lambda p: p[0] - p[1]):
         if not any(q[0] <= p[0] and p[1] <= q[1] and q[2] <= p[2] and p[3] <= q[3] for q in kept):
