@@ -115,7 +115,7 @@ def shingles(block: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     end = np.repeat(block.offsets[1:], counts)
     at = np.arange(n)
     total = np.zeros(n, np.uint64)
-    for j in range(size):
+    for j in range(min(size, n)):
         factor = np.uint64((_BASE * (2 * j + 1) ** 5 + 2 * j) & ((1 << 64) - 1) | 1)
         total[:n - j] += np.where(at[:n - j] + j < end[:n - j], block.hashes[j:], np.uint64(0)) * factor
     whole = np.repeat(block.offsets[:-1], counts) == at
