@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.llm import bpe, exact, jaccard, neighbours, packing, quality, sharding, suffixes, urls, windows
+from featurelab.llm import alignment, bpe, exact, jaccard, neighbours, packing, quality, sharding, suffixes, urls, windows
 from featurelab.sources.tables import read_table
 
 
@@ -82,3 +82,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors to every hundredth one."""
     embeddings = read_table(spark, data_dir, "embeddings")
     return neighbours.nearest(embeddings, embeddings.where("vec_id % 100 = 0"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens of every document fall into groups, and how
+    usual the pairs of ids are that end a group together."""
+    aligned = alignment.align(read_table(spark, data_dir, "documents"), tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    scored = alignment.score_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "link_a", "link_b"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")

@@ -13,10 +13,13 @@ import re
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_TEXT, END_ID = "<|endoftext|>", 50256
 CACHED = 200_000
+#: The split pattern of tiktoken fails on white space of about a million characters.
+LONG_SPACE = re.compile(r"\s{100000}")
 
 
 class ByteTokenizer:
@@ -27,9 +30,18 @@ class ByteTokenizer:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, bytes] = {}
+        self.folder = folder
+
+    def plain(self, text: str) -> np.ndarray:
+        """The ids of ``text``, strings of special tokens taken as plain text."""
+        if len(text) >= 100_000 and LONG_SPACE.search(text):
+            library = Tokenizer.from_file(os.path.join(self.folder, "byte_bpe_50k.json"))
+            library.encode_special_tokens = True
+            return np.array(library.encode(text, add_special_tokens=False).ids, "<u4")
+        return self.encoding.encode_to_numpy(text, disallowed_special=())
 
     def _part(self, part: str, lead: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(lead + part), "<u4").tobytes()
+        return self.plain(lead + part).astype("<u4", copy=False).tobytes()
 
     def _piece(self, text: str) -> bytes:
         parts = text.split(" ") if not re.search(r" (\s|$)", text) else re.split(r" (?=\S)", text)
