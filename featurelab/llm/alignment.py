@@ -29,7 +29,7 @@ from featurelab.session import run_folder, ship_library
 
 #: Pairs of ids held by every task: 17 bytes each.
 FREQUENT = 500_000
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 19
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, `groups` string, link_a array<int>, link_b array<int>"
 _LIST = pa.list_(pa.int32())
 
@@ -70,55 +70,59 @@ class Encoder:
 
     PARTS = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*")
     KEPT_CHARS = 4_000_000
-    UNLIKE = np.array([-1], "<i4").tobytes()
+    UNLIKE = np.array([1 << 30], "<i4").tobytes()
 
     def __init__(self, folder: str):
         self.vocabularies = BytePair(folder), Pieces(folder)
         self.sizes = [np.array([len(token) for token in v.bytes], np.int64) for v in self.vocabularies]
-        self.known: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
+        # The ids of a part: of the first vocabulary as they are, of the second as -1 - id.
+        self.known: dict[str, bytes] = {}
         self.chars = 0
 
-    def _learn(self, parts: list[str], k: int) -> None:
+    def _learn(self, parts: list[str]) -> None:
         """Encode some parts as one text and cut the ids where parts end.  Where the
         bytes are not given back, halve the parts until the one at fault is found."""
         plain = [part.encode() for part in parts]
-        ids = self.vocabularies[k].encode("".join(parts))
-        if b"".join(map(self.vocabularies[k].bytes.__getitem__, ids.tolist())) == b"".join(plain):
-            cuts = np.searchsorted(np.cumsum(self.sizes[k][ids]), np.cumsum(list(map(len, plain))), "right") * 4
-            data, at = ids.astype("<i4").tobytes(), 0
-            for part, cut in zip(parts, cuts.tolist()):
-                self.known[k][part] = data[at:cut]
-                at = cut
+        ends, whole, cut = np.cumsum(list(map(len, plain))), b"".join(plain), []
+        for vocabulary, size in zip(self.vocabularies, self.sizes):
+            ids = vocabulary.encode("".join(parts))
+            if b"".join(map(vocabulary.bytes.__getitem__, ids.tolist())) != whole:
+                break
+            cut.append((ids.astype("<i4"), np.searchsorted(np.cumsum(size[ids]), ends, "right")))
+        if len(cut) == 2:
+            (a, stops_a), (b, stops_b) = cut
+            a, b = a.tobytes(), (-1 - b).astype("<i4").tobytes()
+            at = 0, 0
+            for part, *to in zip(parts, (stops_a * 4).tolist(), (stops_b * 4).tolist()):
+                self.known[part] = a[at[0]:to[0]] + b[at[1]:to[1]]
+                at = to
         elif len(parts) == 1:
-            self.known[k][parts[0]] = self.UNLIKE
+            self.known[parts[0]] = self.UNLIKE
         else:
-            self._learn(parts[:len(parts) // 2], k)
-            self._learn(parts[len(parts) // 2:], k)
-
-    def _learn_new(self, parts: list[str]) -> None:
-        if self.chars > self.KEPT_CHARS:
-            self.chars = 0
-            for known in self.known:
-                known.clear()
-        new = list(set(parts).difference(self.known[0]))
-        self.chars += sum(map(len, new))
-        open_ended = [part for part in new if part[-1].isspace()]
-        closed = [part for part in new if not part[-1].isspace()]
-        for k in (0, 1):
-            for i in range(0, len(closed), 1000):
-                self._learn(closed[i:i + 1000], k)
-            for part in open_ended:
-                self._learn([part], k)
+            self._learn(parts[:len(parts) // 2])
+            self._learn(parts[len(parts) // 2:])
 
     def encode(self, texts: list[str | None]) -> list[list[np.ndarray]]:
         """For each vocabulary the ids of each text, none where a text is null or
         empty or one of them does not give its bytes back."""
         split = [self.PARTS.findall(" " + text) if text else [] for text in texts]
-        self._learn_new([part for parts in split for part in parts])
-        first, second = ([np.frombuffer(b"".join(map(known.__getitem__, parts)), "<i4") for parts in split] for known in self.known)
-        for i, pair in enumerate(zip(first, second)):
-            if any((ids < 0).any() for ids in pair):
-                first[i] = second[i] = first[i][:0]
+        if self.chars > self.KEPT_CHARS:
+            self.chars = 0
+            self.known.clear()
+        new = {part for parts in split for part in parts if part not in self.known}
+        self.chars += sum(map(len, new))
+        closed = [part for part in new if not part[-1].isspace()]
+        for i in range(0, len(closed), 1000):
+            self._learn(closed[i:i + 1000])
+        for part in new.difference(closed):
+            self._learn([part])
+        first, second = [], []
+        for parts in split:
+            ids = np.frombuffer(b"".join(map(self.known.__getitem__, parts)), "<i4")
+            if len(ids) and ids.max() == 1 << 30:
+                ids = ids[:0]
+            first.append(ids[ids >= 0])
+            second.append(-1 - ids[ids < 0])
         return [first, second]
 
 
