@@ -7,8 +7,8 @@ stay leads every token to the last one of its group, which labels the group.  Al
 documents of a block are followed at once, in numpy.
 
 How often two ids end together over the whole corpus tells how well they match.
-The most frequent pairs, a fixed number of them, are looked up in the tasks; all
-others are joined.
+The most frequent pairs, a fixed number of them, are broadcast; all others meet
+their counts in a shuffle.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,11 +28,12 @@ from pyspark.sql import functions as F
 from featurelab.llm.tokens import ByteTokenizer
 from featurelab.session import run_folder, ship_library
 
-#: Pairs of ids held by every task: 17 bytes each.
+#: Pairs of ids that are broadcast, about 20 bytes each.
 FREQUENT = 500_000
 BLOCK_CHARS = 1 << 19
-ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, `groups` string, link_a array<int>, link_b array<int>"
-_LIST = pa.list_(pa.int32())
+ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, `groups` string, links array<int>"
+#: A link is the first vocabulary's id times this and the second's, below 2^31.
+SECOND_IDS = 1 << 15
 
 
 class BytePair:
@@ -188,17 +190,17 @@ def align_texts(texts: list[str | None], folder: str) -> list[pa.Array]:
     shown_groups = [data[a:b - 1].tobytes() if b > a else b"" for a, b in zip(rows, rows[1:])]
     groups = np.searchsorted(last_b, stops[1])
     offsets = pa.array(np.concatenate([[0], groups]).astype(np.int32))
-    links = [pa.ListArray.from_arrays(offsets, pa.array(i[last].astype(np.int32))) for i, last in zip(ids, (last_a, last_b))]
+    links = pa.ListArray.from_arrays(offsets, pa.array((ids[0][last_a] * SECOND_IDS + ids[1][last_b]).astype(np.int32)))
     counts = [pa.array(np.diff(stop, prepend=0).astype(np.int64)) for stop in (*stops, groups)]
-    return [*counts, pa.array(shown_groups, pa.binary()).cast(pa.string()), *links]
+    return [*counts, pa.array(shown_groups, pa.binary()).cast(pa.string()), links]
 
 
-def _parts(texts: list[str | None]):
-    """Ranges of texts of about ``BLOCK_CHARS`` characters together."""
+def _parts(sizes: np.ndarray):
+    """Ranges of texts of about ``BLOCK_CHARS`` together, one text at least."""
     start, held = 0, 0
-    for i, text in enumerate(texts):
-        held += len(text or "")
-        if held >= BLOCK_CHARS or i == len(texts) - 1:
+    for i, size in enumerate(sizes.tolist()):
+        held += size
+        if held >= BLOCK_CHARS or i == len(sizes) - 1:
             yield start, i + 1
             start, held = i + 1, 0
 
@@ -206,80 +208,53 @@ def _parts(texts: list[str | None]):
 def align(documents: DataFrame, tokenizer_dir: str) -> DataFrame:
     """One row per row of ``documents``: ``doc_id``, the numbers of tokens ``n_a``
     and ``n_b``, ``n_groups``, the ``groups`` as text (``a1,a2|b1;a3|b2,b3``: ids of
-    the first vocabulary, then of the second, group by group) and the ids that end
-    each group, ``link_a`` and ``link_b``.
+    the first vocabulary, then of the second, group by group) and ``links``, the two
+    ids that end each group as one number (see ``SECOND_IDS``).
 
     Both encode a space and the text.  A text that is null, empty or not given
     back byte for byte by both has no tokens.  Other columns are ignored."""
     def run(batches):
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            for a, b in _parts(texts):
-                yield pa.record_batch([batch["doc_id"].slice(a, b - a), *align_texts(texts[a:b], tokenizer_dir)],
-                                      ["doc_id", "n_a", "n_b", "n_groups", "groups", "link_a", "link_b"])
+            sizes = pc.fill_null(pc.utf8_length(batch["text"]), 0).to_numpy()
+            for a, b in _parts(sizes):
+                part = batch.slice(a, b - a)
+                yield pa.record_batch([part["doc_id"], *align_texts(part["text"].to_pylist(), tokenizer_dir)],
+                                      ["doc_id", "n_a", "n_b", "n_groups", "groups", "links"])
 
     ship_library(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return texts.mapInArrow(run, ALIGNED)
 
 
-def _keys(batch: pa.RecordBatch) -> np.ndarray:
-    a, b = (batch[name].flatten().to_numpy(zero_copy_only=False).astype(np.int64) for name in ("link_a", "link_b"))
-    return a << 32 | b
-
-
-def pair_counts(aligned: DataFrame) -> DataFrame:
-    """How often each pair of ids ends a group together: ``pair`` (the first id
-    times 2^32 plus the second), ``times`` and ``best``, whether no other pair with
-    the second id is more frequent."""
-    def run(batches):
-        for batch in batches:
-            pairs, times = np.unique(_keys(batch), return_counts=True)
-            yield pa.record_batch([pa.array(pairs), pa.array(times.astype(np.int64))], ["pair", "times"])
-
-    ship_library(aligned.sparkSession)
-    counts = aligned.select("link_a", "link_b").mapInArrow(run, "pair long, times long").groupBy("pair").agg(F.sum("times").alias("times"))
-    second = Window.partitionBy(F.col("pair").bitwiseAND(F.lit((1 << 32) - 1)))
-    return counts.withColumn("best", F.col("times") == F.max("times").over(second))
+def link_counts(aligned: DataFrame) -> DataFrame:
+    """How often each link occurs: ``link``, ``times`` and ``best``, 1 where no other
+    link of the second id is more frequent, else 0."""
+    counts = aligned.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("times"))
+    second = Window.partitionBy(F.col("link") % SECOND_IDS)
+    return counts.withColumn("best", (F.col("times") == F.max("times").over(second)).cast("long"))
 
 
 def score_links(aligned: DataFrame, frequent: int = FREQUENT) -> DataFrame:
-    """The rows of ``aligned`` with ``n_best``, the links whose pair is the most
-    frequent one of its second id over all rows, and ``count_sum``, the frequencies
-    of the links' pairs added up, in place of the links.  Rows without links have
-    zeros.  Columns besides those of :func:`align` stay.
+    """The rows of ``aligned`` with ``n_best``, the links that are the most frequent
+    ones of their second id over all rows, and ``count_sum``, the frequencies of all
+    links added up, in place of the links.  Rows without links have zeros.  Columns
+    besides those of :func:`align` stay.
 
-    Tasks hold the ``frequent`` commonest pairs; each row's other pairs are joined."""
+    The ``frequent`` commonest links are broadcast with their counts, which leaves no
+    hot key; the rows of all others are joined by a shuffle."""
     spark = aligned.sparkSession
     folder = run_folder(spark, "alignment")
     aligned.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
-    pair_counts(rows).write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-    top = pairs.orderBy(F.desc("times"), "pair").limit(frequent).toArrow().sort_by("pair")
-    known = spark.sparkContext.broadcast([top[name].to_numpy() for name in ("pair", "times", "best")])
-    kept = [name for name in rows.columns if name not in ("link_a", "link_b", "n_best", "count_sum")]
-
-    def run(batches):
-        pair, times, best = known.value
-        for batch in batches:
-            keys = _keys(batch)
-            offsets = np.concatenate([[0], np.cumsum(batch["link_a"].value_lengths().to_numpy())])
-            at = np.minimum(np.searchsorted(pair, keys), len(pair) - 1)
-            found = pair[at] == keys if len(pair) else np.zeros(len(keys), bool)
-            sums = []
-            for values in (best, times):
-                sums.append(np.zeros(len(keys) + 1, np.int64))
-                np.cumsum(np.where(found, values[at], 0) if len(pair) else found, out=sums[-1][1:])
-            others = np.concatenate([[0], np.cumsum(~found)])[offsets].astype(np.int32)
-            yield pa.record_batch([*map(batch.column, kept), *(pa.array(np.diff(s[offsets])) for s in sums),
-                                   pa.ListArray.from_arrays(pa.array(others), pa.array(keys[~found]))], [*kept, "n_best", "count_sum", "others"])
-
-    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(kept).schema)
-    scored = rows.select(*kept, "link_a", "link_b").mapInArrow(run, f"{types}, n_best long, count_sum long, others array<long>")
-    scored.write.parquet(f"{folder}/scored")
-    scored = spark.read.parquet(f"{folder}/scored")
-    rare = scored.select("_row", F.explode("others").alias("pair")).groupBy("_row", "pair").count().join(pairs, "pair")
-    rare = rare.groupBy("_row").agg(F.sum(F.col("best").cast("long") * F.col("count")).alias("_best"), F.sum(F.col("times") * F.col("count")).alias("_sum"))
-    more = {"n_best": F.col("n_best") + F.coalesce("_best", F.lit(0)), "count_sum": F.col("count_sum") + F.coalesce("_sum", F.lit(0))}
-    return scored.drop("others").join(rare, "_row", "left").withColumns(more).drop("_row", "_best", "_sum")
+    link_counts(rows).write.parquet(f"{folder}/links")
+    counts = spark.read.parquet(f"{folder}/links")
+    order = [F.desc("times"), F.col("link")]
+    common = F.broadcast(counts.orderBy(*order).limit(frequent))
+    each, sums = rows.select("_row", F.explode("links").alias("link")), [F.sum("best").alias("n_best"), F.sum("times").alias("count_sum")]
+    found = each.join(common, "link").groupBy("_row").agg(*sums)
+    if counts.count() > frequent:
+        others = each.join(common.select("link"), "link", "left_anti").groupBy("_row", "link").count().join(counts, "link")
+        others = others.select("_row", F.col("best") * F.col("count"), F.col("times") * F.col("count"))
+        found = found.union(others).groupBy("_row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
+    kept = rows.drop("links", "n_best", "count_sum")
+    return kept.join(found, "_row", "left").fillna(0, ["n_best", "count_sum"]).drop("_row")

@@ -89,5 +89,5 @@ def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     usual the pairs of ids are that end a group together."""
     aligned = alignment.align(read_table(spark, data_dir, "documents"), tokenizer_dir or os.environ["TOKENIZER_DIR"])
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
-    scored = alignment.score_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "link_a", "link_b"))
+    scored = alignment.score_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"))
     return scored.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
