@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.llm import alignment, bpe, exact, jaccard, neighbours, packing, quality, sharding, suffixes, urls, windows
+from featurelab.llm import alignment, bpe, exact, jaccard, neighbours, packing, quality, secrets, sharding, suffixes, urls, windows
 from featurelab.sources.tables import read_table
 
 
@@ -91,3 +91,15 @@ def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
     scored = alignment.score_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"))
     return scored.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds secrets: counts by kind, a digest of the known
+    forms' places and the places of all."""
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
+    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in secrets.KINDS]
+    known = F.filter("spans", lambda s: s["kind"] != "novel")
+    return found.select("doc_id", *counts[:3], F.sha2(places(known), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"), counts[3])
