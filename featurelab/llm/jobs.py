@@ -99,7 +99,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def places(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in secrets.KINDS]
+    counts = [count(kind) for kind in secrets.KINDS]
     known = F.filter("spans", lambda s: s["kind"] != "novel")
     return found.select("doc_id", *counts[:3], F.sha2(places(known), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"), counts[3])
