@@ -35,6 +35,19 @@ def _domain(cond: Callable[[Column], Column], fn: Callable[[Column], Column]):
     return lambda c: F.when(cond(c), fn(c))
 
 
+@dataclass(frozen=True)
+class BuiltinCall:
+    """A call of one of Spark's functions on the column, with fixed further
+    arguments: ``BuiltinCall("power", (2.0,))`` squares.  Unlike a Python function
+    it can be saved with a plan."""
+
+    function: str
+    arguments: tuple[float | str, ...] = ()
+
+    def __call__(self, c: Column) -> Column:
+        return F.call_function(self.function, c, *map(F.lit, self.arguments))
+
+
 # Built-in transforms, keyed by name.  Labels carry the "np." prefix of the
 # numeric library the names come from; log1p and sqrt are the defaults.
 BUILTIN_TRANSFORMS: dict[str, Transform] = {

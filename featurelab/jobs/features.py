@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.columns import check_columns, col, plain_name
 from featurelab.jobs.common import (LINES_SQL, lines, measure_lines, play_logs, sql_draw, sql_log1p,
-                                    sql_ratio, sql_sqrt)
-from featurelab.operators import expansion, selection
+                                    materialize, sql_ratio, sql_sqrt)
+from featurelab.operators import drift, expansion, selection
+from featurelab.operators.distribution import expressed
+from featurelab.operators.selection import unpivot_features
 from featurelab.plans.feature_plan import resolve_names
 from featurelab.plans.picks import classify_picks, plan_from_picks, write_plans
 from featurelab.session import run_folder
@@ -384,6 +386,44 @@ FROM lines
 """
 
 
+DRIFT_WEEKS = 4
+
+
+def weekly_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the features of the saved plan 'farm_speed' have moved in each later
+    week of the month from the first: the population stability index of their
+    expressed values."""
+    raw = play_logs(spark, data_dir)
+    plan, names = plan_from_picks(read_table(spark, data_dir, "feature_picks"), "farm_speed", raw.columns)
+    week = F.floor(F.datediff(F.to_date("event_time"), F.lit("2026-06-01").cast("date")) / 7).cast("int")
+    df = lines(spark, data_dir, [*plan.sources(), "event_time"]).withColumn("week", week).where(week.between(0, DRIFT_WEEKS - 1))
+    wide = materialize(plan.apply(df, ["week"], names, plain=True))
+    features = [c for c in wide.columns if c != "week"]
+    long = expressed(unpivot_features(wide, ["week"], features)).withColumnRenamed("week", "period")
+    return drift.stability_index(long, features, range(1, DRIFT_WEEKS)).withColumnRenamed("period", "week")
+
+
+_DRIFT_FEATURES = ["getgold", "getgold_per_kills", "log1p_getgold_per_kills", "sqrt_getgold_per_playtime", "getgold_x_playtime", "getexp_per_playtime"]
+WEEKLY_FEATURE_DRIFT_SQL = f"""
+WITH r AS ({REPLAY_FROM_NAMES_SQL.strip()}),
+w AS (SELECT CAST(floor(date_diff('day', DATE '2026-06-01', CAST(event_time AS DATE)) / 7.0) AS INTEGER) AS week, r.*
+      FROM r JOIN (SELECT DISTINCT ON (logid, logdetailid) logid, logdetailid, event_time FROM play_logs
+                   ORDER BY logid, logdetailid, ingest_time) USING (logid, logdetailid)),
+v AS (SELECT week, feature, value FROM (UNPIVOT w ON {", ".join(_DRIFT_FEATURES)} INTO NAME feature VALUE value)
+      WHERE value <> 0 AND week BETWEEN 0 AND 3),
+e AS (SELECT feature, list_distinct(quantile_cont(value, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9])) AS edges
+      FROM v WHERE week = 0 GROUP BY feature),
+c AS (SELECT feature, week, len(list_filter(edges, lambda x: x < value)) AS bin, count(*) AS n FROM v JOIN e USING (feature) GROUP BY ALL),
+t AS (SELECT feature, week, sum(n) AS n FROM c GROUP BY ALL),
+bins AS (SELECT feature, CAST(week AS INTEGER) AS week, unnest(range(len(edges) + 1)) AS bin FROM e, range(1, 4) AS weeks(week)),
+s AS (SELECT b.feature, b.week, t.n, greatest(coalesce(c.n, 0) / t.n, 0.0001) AS p, greatest(coalesce(c0.n, 0) / t0.n, 0.0001) AS q
+      FROM bins b JOIN t USING (feature, week) JOIN t t0 ON t0.feature = b.feature AND t0.week = 0
+      LEFT JOIN c ON (c.feature, c.week, c.bin) = (b.feature, b.week, b.bin)
+      LEFT JOIN c c0 ON (c0.feature, c0.week, c0.bin) = (b.feature, 0, b.bin))
+SELECT feature, week, CAST(any_value(n) AS BIGINT) AS n, sum((p - q) * ln(p / q)) AS psi FROM s GROUP BY feature, week
+"""
+
+
 def replay_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the saved plan 'spend_shape' (bare names, trimmed, first
     position of a repeat kept) on every line, columns named plainly."""

@@ -214,7 +214,7 @@ def _scaled_long(spark: SparkSession, data_dir: str, features: list[str]) -> Dat
 
 def scaled_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of robust-scaled playtime, getgold, usegold, zeros kept."""
-    return distribution.box_stats(_scaled_long(spark, data_dir, BOX_FEATURES))
+    return distribution.box_stats(_scaled_long(spark, data_dir, BOX_FEATURES), features=BOX_FEATURES)
 
 
 def _robust_sql(features: list[str]) -> str:

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.columns import col, plain_name
 from featurelab.functions.draws import uniform_draw
+from featurelab.operators.distribution import box_fences, expressed
 from featurelab.operators.expansion import expansion_plan
+from featurelab.operators.selection import unpivot_features
 
 
 def search_anomaly(df: DataFrame, feature: str, threshold: float, keys: Sequence[str] | str,
@@ -43,6 +45,29 @@ def search_anomaly(df: DataFrame, feature: str, threshold: float, keys: Sequence
             .orderBy(F.desc(mean_name), F.desc(sum_name), *[col(k).asc() for k in group]))
 
 
+def upper_fences(df: DataFrame, features: Sequence[str]) -> dict[str, float | None]:
+    """The upper box-plot fence of each feature's expressed values (neither NULL
+    nor 0), all from one pass; None for a feature without any."""
+    fences = box_fences(expressed(unpivot_features(df, [], features))).select("feature", "upper_fence").collect()
+    return dict.fromkeys(features) | {r["feature"]: r["upper_fence"] for r in fences}
+
+
+def fence_hits(df: DataFrame, key: str, group: str, fences: Mapping[str, float | None]) -> DataFrame:
+    """Entities with expressed values strictly above their feature's fence: ``key``,
+    ``features_hit`` (different features), ``groups_hit`` (different values of
+    ``group``, such as days) and ``hit_count``.  Rows with a NULL key never count.
+
+    Hits are flags in the row, so features add columns to one aggregate, not rows."""
+    flags = [F.coalesce((col(f) > F.lit(top)) & (col(f) != 0), F.lit(False)).cast("long") for f, top in fences.items() if top is not None]
+    if not flags:
+        flags = [F.lit(0).cast("long")]
+    hits = df.where(col(key).isNotNull()).select(col(key), col(group).alias("_group"), F.array(*flags).alias("_hits"))
+    row_hits = F.aggregate("_hits", F.lit(0).cast("long"), lambda total, x: total + x)
+    features_hit = sum((F.max(F.col("_hits")[i]) for i in range(1, len(flags))), F.max(F.col("_hits")[0]))
+    return hits.where(row_hits > 0).groupBy(col(key)).agg(
+        features_hit.alias("features_hit"), F.count_distinct("_group").alias("groups_hit"), F.sum(row_hits).alias("hit_count"))
+
+
 def synthesize_anomalies(spark: SparkSession, df: DataFrame, partner_map: Mapping[str, Sequence[str]],
                          n: int = 100, weight_range: tuple[float, float] = (1.0, 2.0), seed: int = 7,
                          functions=None) -> DataFrame:

@@ -10,12 +10,15 @@ range partitions, and are joined back on the key.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.util import PythonEvalType
 
 from featurelab.functions.columns import check_columns, col, plain_name
+from featurelab.functions.numeric import finite_or_null
 from featurelab.functions.stats import adjusted_skew
 from featurelab.operators import ranks
 from featurelab.operators.selection import unpivot_features
@@ -28,6 +31,24 @@ def _order_struct(order: Sequence[str]) -> Column:
     return F.struct(*[col(c) for c in order])
 
 
+def _product(x: Column) -> Column:
+    """The product of the non-NULL values: 1 without any, NULL when it is too large.
+
+    Large and small factors are multiplied apart, so neither part can run over on the
+    way and come back.  Where one leaves the range of a double but their product may
+    not, the product comes from the sum of logarithms."""
+    large, small = F.product(F.when(F.abs(x) >= 1, x)), F.product(F.when((F.abs(x) < 1) & (x != 0), x))
+    large, small = F.coalesce(large, F.lit(1.0)), F.coalesce(small, F.lit(1.0))
+    sign = 1 - 2 * (F.count_if(x < 0) % 2)
+    by_logs = sign * F.exp(F.coalesce(F.sum(F.when(x != 0, F.log(F.abs(x)))), F.lit(0.0)))
+    in_range = (F.abs(large) < float("inf")) & (F.abs(small) >= sys.float_info.min)
+    return F.when(F.count_if(x == 0) > 0, 0.0).otherwise(finite_or_null(F.when(in_range, large * small).otherwise(by_logs)))
+
+
+def _is_python_aggregate(fn: Callable) -> bool:
+    return getattr(fn, "evalType", None) in (PythonEvalType.SQL_GROUPED_AGG_PANDAS_UDF, PythonEvalType.SQL_GROUPED_AGG_ARROW_UDF)
+
+
 def aggregate_column(name: str, x: Column, order: Sequence[str] = ()) -> Column | None:
     """The built-in aggregate ``name`` of ``x`` (None for median, which is
     computed separately).  ``first`` and ``last`` take the non-NULL value of
@@ -48,10 +69,8 @@ def aggregate_column(name: str, x: Column, order: Sequence[str] = ()) -> Column
         return F.stddev_samp(x) / F.sqrt(F.count(x))
     if name == "skew":
         return adjusted_skew(x)
-    if name == "product":
-        size = F.exp(F.sum(F.when(x != 0, F.log(F.abs(x)))))
-        sign = 1 - 2 * (F.count_if(x < 0) % 2)
-        return F.when(F.count_if(x == 0) > 0, 0.0).when(F.count(x) > 0, F.coalesce(size, F.lit(1.0)) * sign)
+    if name in ("prod", "product"):
+        return _product(x)
     if name == "count":
         return F.count(x)
     if name == "nunique":
@@ -74,14 +93,16 @@ def entity_rollup(df: DataFrame, key: str | Sequence[str], bases: Sequence[str],
     """One row per entity with ``<aggregate>_<base>`` for every base and
     aggregate, in base order then aggregate order.  Rows with a NULL key are
     dropped; aggregates skip NULLs.  An aggregate is a built-in name or a
-    ``(name, fn)`` pair where ``fn`` maps a column to an aggregate column.
+    ``(name, fn)`` pair where ``fn`` maps a column to an aggregate column or is a
+    grouped pandas or Arrow UDF.  Such a UDF takes all values of an entity at once,
+    so an entity's values must fit in a task.
     """
     keys = [key] if isinstance(key, str) else list(key)
     check_columns(df, keys + list(bases))
     rows = df
     for k in keys:
         rows = rows.where(col(k).isNotNull())
-    exprs, names, want_median = [], [], []
+    exprs, in_python, names, want_median = [], [], [], []
     for b in bases:
         x = col(b).cast("double")
         for a in aggregates:
@@ -89,7 +110,7 @@ def entity_rollup(df: DataFrame, key: str | Sequence[str], bases: Sequence[str],
             out = f"{aname}_{plain_name(b)}"
             names.append(out)
             if fn is not None:
-                exprs.append(fn(x).alias(out))
+                (in_python if _is_python_aggregate(fn) else exprs).append(fn(x).alias(out))
                 continue
             e = aggregate_column(aname, x, order)
             if e is None:
@@ -97,6 +118,8 @@ def entity_rollup(df: DataFrame, key: str | Sequence[str], bases: Sequence[str],
             else:
                 exprs.append(e.alias(out))
     agg = rows.groupBy(*[col(k) for k in keys]).agg(*exprs) if exprs else rows.select(*keys).distinct()
+    if in_python:  # Spark does not take them beside its own aggregates
+        agg = agg.join(rows.groupBy(*[col(k) for k in keys]).agg(*in_python), keys, "left")
     if want_median:
         long = unpivot_features(rows, keys, [b for b, _ in want_median])
         if median_accuracy is None:

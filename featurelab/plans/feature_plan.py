@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 
 from featurelab.functions.columns import col, plain_name, product_name, ratio_name, transform_name
 from featurelab.functions.numeric import ROW_REDUCERS, as_double, product, ratio
-from featurelab.functions.transforms import BUILTIN_TRANSFORMS, Transform, resolve_transform
+from featurelab.functions.transforms import BUILTIN_TRANSFORMS, BuiltinCall, Transform, resolve_transform
 
 KINDS = ("column", "ratio", "product", "transform", "merge", "unknown")
 
@@ -69,7 +69,9 @@ class FeaturePlan:
     """An ordered set of feature specs, addressable by name.
 
     ``functions`` holds caller-supplied transforms and row reducers by name,
-    so plans that use them can be rebuilt; built-ins need no registration.
+    so plans that use them can be rebuilt; built-ins need no registration.  A
+    :class:`BuiltinCall` is saved with the plan, other functions must be given
+    again when it is loaded.
     """
 
     def __init__(self, specs: Iterable[FeatureSpec] = (), functions: Mapping[str, Callable] | None = None):
@@ -195,12 +197,15 @@ class FeaturePlan:
 
     # -- persistence --------------------------------------------------------
     def to_json(self) -> str:
-        return json.dumps({"features": [s.to_dict() for s in self.specs]}, ensure_ascii=False)
+        used = {s.function for s in self.specs}
+        calls = {name: asdict(f) for name, f in self.functions.items() if name in used and isinstance(f, BuiltinCall)}
+        return json.dumps({"features": [s.to_dict() for s in self.specs]} | ({"functions": calls} if calls else {}), ensure_ascii=False)
 
     @staticmethod
     def from_json(text: str, functions: Mapping[str, Callable] | None = None) -> FeaturePlan:
         data = json.loads(text)
-        return FeaturePlan([FeatureSpec.from_dict(d) for d in data["features"]], functions)
+        calls = {name: BuiltinCall(f["function"], tuple(f["arguments"])) for name, f in data.get("functions", {}).items()}
+        return FeaturePlan([FeatureSpec.from_dict(d) for d in data["features"]], calls | dict(functions or {}))
 
 
 # -- resolving bare names ------------------------------------------------------
