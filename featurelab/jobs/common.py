@@ -28,9 +28,10 @@ def lines(spark: SparkSession, data_dir: str, columns: Sequence[str], cluster_by
 
 
 def screened_lines(spark: SparkSession, data_dir: str, columns: Sequence[str], where) -> DataFrame:
-    """Distinct lines with ``columns`` that satisfy ``where`` (a selective
-    screen), reading the full table but shuffling only candidate lines."""
-    return distinct_lines_where(play_logs(spark, data_dir), columns, where)
+    """Distinct lines with ``columns`` that satisfy ``where``, a selective screen of
+    lower bounds, reading the full table but shuffling only candidate lines.  NaN
+    passes any lower bound in Spark, so the stored values are screened by it too."""
+    return distinct_lines_where(play_logs(spark, data_dir), columns, where, stored=where)
 
 
 def measure_lines(spark: SparkSession, data_dir: str, measures: Sequence[str] = LINE_MEASURES,

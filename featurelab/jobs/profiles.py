@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featurelab.jobs.common import play_logs
 from featurelab.operators import correlation, profile
-from featurelab.sources.lines import clean_doubles
+from featurelab.session import checkpointed
 from featurelab.sources.tables import PLAY_LOGS_SCHEMA, read_table
 
 _STRINGS = [f.name for f in PLAY_LOGS_SCHEMA.fields if f.dataType.simpleString() == "string"]
@@ -107,7 +107,9 @@ def profile_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Constant, high-cardinality, often missing, often zero and highly skewed
     columns of play_logs."""
     logs = play_logs(spark, data_dir)
-    return profile.profile_warnings(profile.profile_columns(logs), profile.profile_numeric(logs), _STRINGS)
+    # One row per column each, read by several warnings.
+    columns, moments = checkpointed(profile.profile_columns(logs)), checkpointed(profile.numeric_moments(logs))
+    return profile.profile_warnings(columns, moments, _STRINGS)
 
 
 def approx_profile_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,8 +124,7 @@ SPEARMAN_COLUMNS = ["playtime", "kills", "getexp", "getgold", "usegold"]
 def profile_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spearman rank correlation of every pair of five measures, over all
     stored rows, ties given average ranks."""
-    df = clean_doubles(play_logs(spark, data_dir).select(*SPEARMAN_COLUMNS))
-    return correlation.spearman(df, SPEARMAN_COLUMNS)
+    return correlation.spearman(play_logs(spark, data_dir).select(*SPEARMAN_COLUMNS), SPEARMAN_COLUMNS)
 
 
 _SP_PAIRS = [(a, b) for i, a in enumerate(SPEARMAN_COLUMNS) for b in SPEARMAN_COLUMNS[i + 1:]]

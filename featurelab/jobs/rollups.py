@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.functions.columns import col
-from featurelab.functions.numeric import null_skipping_sum
+from featurelab.functions.numeric import as_double, null_skipping_sum
 from featurelab.jobs.common import LINES_SQL, lines, materialize, screened_lines
 from featurelab.operators import anomaly, rollup, scaling, selection
 from featurelab.session import run_folder
@@ -159,7 +159,7 @@ def medal_slot_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     skipped) and rolled up per player over the current snapshots."""
     slots = selection.slot_columns(["medal_n_level"], MEDAL_SLOTS)
     cur = _current(spark, data_dir)
-    merged = cur.select("pid", null_skipping_sum([col(s) for s in slots]).alias("medal_total"))
+    merged = cur.select("pid", null_skipping_sum([as_double(col(s)) for s in slots]).alias("medal_total"))
     return rollup.entity_rollup(merged, "pid", ["medal_total"], ["max", "mean", "median", "count"])
 
 

@@ -77,20 +77,35 @@ def _kind(dtype) -> str:
     return "unsupported"
 
 
+def _distinct_counts(df: DataFrame) -> DataFrame:
+    """One row with the number ``d<i>`` of distinct non-missing values of column i."""
+    cells = []
+    for i, f in enumerate(df.schema.fields):
+        c = _hash_ready(_present(col(f.name), f.dataType), f.dataType)
+        text = F.when(F.length(c) > 32, F.md5(c)).otherwise(c) if isinstance(f.dataType, T.StringType) else c.cast("string")
+        cells.append(F.struct(F.lit(i).alias("i"), text.alias("value")))
+    pairs = df.select(F.explode(F.array(*cells)).alias("c")).select("c.*").where(F.col("value").isNotNull()).distinct()
+    return pairs.groupBy("i").count().agg(*[F.coalesce(F.max(F.when(F.col("i") == i, F.col("count"))), F.lit(0)).alias(f"d{i}") for i in range(len(cells))])
+
+
 def profile_columns(df: DataFrame, approx: bool = False, rsd: float = 0.02) -> DataFrame:
     """Per column: distinct non-missing values, missing and infinite cells,
     and a class (constant, unique, numeric, date, categorical,
-    unsupported).  ``approx`` counts distinct values with HyperLogLog++."""
+    unsupported).  ``approx`` counts distinct values with HyperLogLog++.
+
+    Exact distinct values are (column, value) pairs, merged on every task before
+    they are shuffled; a text longer than its digest is counted by that."""
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
         c = col(f.name)
         v = _present(c, f.dataType)
-        aggs.append((F.approx_count_distinct(v, rsd) if approx else F.count_distinct(v)).alias(f"d{i}"))
+        if approx:
+            aggs.append(F.approx_count_distinct(v, rsd).alias(f"d{i}"))
         aggs.append(F.count_if(_missing(c, f.dataType)).alias(f"m{i}"))
         inf = F.count_if(F.abs(c) == F.lit(float("inf"))) if isinstance(f.dataType, _FLOATS) else F.lit(0)
         aggs.append(inf.cast("long").alias(f"i{i}"))
-    row = df.agg(*aggs)
+    row = df.agg(*aggs) if approx else df.agg(*aggs).join(_distinct_counts(df))
     recs = F.explode(F.array(*[
         F.struct(F.lit(f.name).alias("feature"), F.col(f"d{i}").cast("long").alias("distinct"),
                  F.col(f"m{i}").cast("long").alias("missing"), F.col(f"i{i}").alias("infinite"),
@@ -102,22 +117,37 @@ def profile_columns(df: DataFrame, approx: bool = False, rsd: float = 0.02) -> D
     return out.select("feature", "distinct", "missing", "infinite", cls.alias("class"), "_rows", "ordinal")
 
 
+def _finite_values(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """(feature, value) for the finite non-missing values of some columns."""
+    values = F.explode(F.array(*[F.struct(F.lit(n).alias("feature"), col(n).cast("double").alias("value")) for n in names]))
+    long = df.select(values.alias("kv")).select("kv.feature", "kv.value")
+    return long.where(F.col("value").isNotNull() & ~F.isnan("value") & (F.abs("value") != F.lit(float("inf"))))
+
+
+def _numeric_names(df: DataFrame, columns: Sequence[str] | None = None) -> list[str]:
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, _NUMBERS) and (columns is None or f.name in columns)]
+
+
+def numeric_moments(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Per numeric column, over finite non-missing values: the figures of
+    :func:`profile_numeric` that one aggregate gives, no percentiles."""
+    x, names = F.col("value"), _numeric_names(df, columns)
+    moments = _finite_values(df, names).groupBy("feature").agg(
+        F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"), F.var_samp(x).alias("variance"),
+        F.min(x).alias("min"), F.max(x).alias("max"), adjusted_skew(x).alias("skew"),
+        adjusted_kurtosis(x).alias("kurtosis"), F.sum(x).alias("sum"), F.count_if(x == 0).alias("zeros"))
+    named = df.sparkSession.createDataFrame([(n,) for n in names], "feature string")
+    return named.join(moments, "feature", "left").withColumns(
+        {"zeros": F.coalesce("zeros", F.lit(0)), **{c: F.when(F.col("variance") > 0, F.col(c)) for c in ("skew", "kurtosis")}})
+
+
 def profile_numeric(df: DataFrame, columns: Sequence[str] | None = None, accuracy: int | None = None) -> DataFrame:
     """Per numeric column, over finite non-missing values: moments
     (bias-adjusted skew and excess kurtosis), interpolated percentiles 5 to
     95, spread, sum, mean absolute deviation, coefficient of variation and
     the count of zeros."""
-    fields = [f for f in df.schema.fields if isinstance(f.dataType, _NUMBERS)
-              and (columns is None or f.name in columns)]
-    values = F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("feature"), col(f.name).cast("double").alias("value")) for f in fields]))
-    long = df.select(values.alias("kv")).select("kv.feature", "kv.value")
-    long = long.where(F.col("value").isNotNull() & ~F.isnan("value") & (F.abs("value") != F.lit(float("inf"))))
-    x = F.col("value")
-    moments = long.groupBy("feature").agg(
-        F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"), F.var_samp(x).alias("variance"),
-        F.min(x).alias("min"), F.max(x).alias("max"), adjusted_skew(x).alias("skew"),
-        adjusted_kurtosis(x).alias("kurtosis"), F.sum(x).alias("sum"), F.count_if(x == 0).alias("zeros"))
+    fields, x = _numeric_names(df, columns), F.col("value")
+    long, moments = _finite_values(df, fields), numeric_moments(df, columns)
     probs = [0.05, 0.25, 0.5, 0.75, 0.95]
     names = ["p5", "p25", "p50", "p75", "p95"]
     if accuracy is None:
@@ -127,10 +157,8 @@ def profile_numeric(df: DataFrame, columns: Sequence[str] | None = None, accurac
     # one row per column: bounded by the number of columns
     means = F.broadcast(moments.select("feature", F.col("mean").alias("_m")))
     mad = long.join(means, "feature").groupBy("feature").agg(F.avg(F.abs(x - F.col("_m"))).alias("mad"))
-    order = F.array_position(F.array(*[F.lit(f.name) for f in fields]), F.col("feature"))
-    named = df.sparkSession.createDataFrame([(f.name,) for f in fields], "feature string")
-    out = named.join(moments, "feature", "left").join(pct, "feature", "left").join(mad, "feature", "left")
-    out = out.withColumns({"zeros": F.coalesce("zeros", F.lit(0)), **{c: F.when(F.col("variance") > 0, F.col(c)) for c in ("skew", "kurtosis")}})
+    order = F.array_position(F.array(*[F.lit(f) for f in fields]), F.col("feature"))
+    out = moments.join(pct, "feature", "left").join(mad, "feature", "left")
     cv = F.when(F.col("mean") != 0, F.col("std") / F.col("mean"))
     return (out.select("feature", "mean", "std", "variance", "min", "max", (F.col("max") - F.col("min")).alias("range"),
                        *names, (F.col("p75") - F.col("p25")).alias("iqr"), "skew", "kurtosis", "sum", "mad",

@@ -74,7 +74,7 @@ def distinct_lines(play_logs: DataFrame, columns: Sequence[str] | None = None,
 
 
 def distinct_lines_where(play_logs: DataFrame, columns: Sequence[str], where: Column,
-                         key: Sequence[str] = LINE_KEY) -> DataFrame:
+                         key: Sequence[str] = LINE_KEY, stored: Column | None = None) -> DataFrame:
     """The lines of :func:`distinct_lines` that satisfy ``where``, without
     shuffling the lines that cannot.
 
@@ -83,12 +83,15 @@ def distinct_lines_where(play_logs: DataFrame, columns: Sequence[str], where: Co
     partially aggregated distinct) and written to the checkpoint folder.
     A semi join with them leaves only candidate lines for the shuffle that
     picks first arrivals.
-    ``where`` is applied again to the first arrival.
+    ``where`` is applied again to the first arrival.  It is judged on values with NaN
+    and infinities as NULL, which no file statistics know; ``stored``, a condition on
+    the values as stored that no wanted line fails, reaches the scan.
     """
     names = unique_in_order(list(key) + [n for n in columns if n not in key])
     check_columns(play_logs, names)
     read = names + (["ingest_time"] if "ingest_time" in play_logs.columns and "ingest_time" not in names else [])
-    cleaned = clean_doubles(play_logs.select(*[col(n) for n in read]))
+    scanned = play_logs if stored is None else play_logs.where(stored)
+    cleaned = clean_doubles(scanned.select(*[col(n) for n in read]))
     candidates = checkpointed(cleaned.where(where).select(*[col(k) for k in key]).distinct())
     narrowed = play_logs.join(candidates, list(key), "left_semi")
     return distinct_lines(narrowed, names, key).where(where)
