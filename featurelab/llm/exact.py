@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from featurelab.session import run_folder
 
-#: State in RocksDB; without preallocated files, as there may be many small stores.
+#: State in RocksDB: without preallocated files, as there may be many small stores,
+#: and with one memory limit for all stores of an executor.
 STATE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
 }
 SEEN = "doc_id long, digest string, file string"
 

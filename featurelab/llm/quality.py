@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -163,13 +162,19 @@ def score(documents: DataFrame, machine: Machine, metadata: tuple[str, ...] = ()
 
 
 def keep(documents: DataFrame, machine: Machine, metadata: tuple[str, ...] = (), least: float = 0.5) -> DataFrame:
-    """The rows of ``documents``, unchanged, whose text scores ``least`` or more."""
+    """The rows of ``documents``, unchanged, whose text scores ``least`` or more.
 
-    @F.pandas_udf("double")
-    def scores(text, *values):
-        columns = {"text": pa.array(text, pa.string()), **{f"m{k}": pa.array(v, pa.float64()) for k, v in enumerate(values)}}
-        batch = pa.record_batch(columns)
-        return pd.Series(np.concatenate([*[machine.scores(f) for f in features(batch["text"], _metadata(batch, 1))], np.zeros(0)]))
+    Batches stay in Arrow and are scored in slices, so a task holds few texts twice."""
 
+    def run(batches):
+        for batch in batches:
+            for k in range(0, batch.num_rows, 500):
+                part = batch.slice(k, 500)
+                scores = np.concatenate([*(machine.scores(f) for f in features(part["_text"], _metadata(part, width))), np.zeros(0)])
+                yield part.select(names).filter(pa.array(scores >= least))
+
+    names = documents.columns
+    width = len(names) + 1
     ship_library(documents.sparkSession)
-    return documents.where(scores(F.col("text").cast("string"), *[F.col(c).cast("double") for c in metadata]) >= least)
+    inputs = [F.col("text").cast("string").alias("_text"), *[F.col(c).cast("double").alias(f"_m{k}") for k, c in enumerate(metadata)]]
+    return documents.select("*", *inputs).mapInArrow(run, documents.schema)

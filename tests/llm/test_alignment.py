@@ -1,11 +1,13 @@
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from featurelab.llm import alignment
+from featurelab.llm.tokens import ByteTokenizer
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 TEXTS = ["The quick brown fox jumps over antidisestablishmentarianism.", "  two  spaces\tand\n\nlines ", "größere Übergrößen 你好 👩‍👩‍👧 naïve", None, "", " ", "▁x",
@@ -64,3 +66,9 @@ def test_a_million_spaces_are_encoded():
     texts = [" " * 1_000_000 + "x"]
     n_a, n_b, n_groups, *_ = alignment.align_texts(texts, FOLDER)
     assert n_a[0].as_py() > 1 and n_b[0].as_py() > 1 and n_groups[0].as_py() >= 1
+
+
+@pytest.mark.parametrize("text", [" " * 1_000_000 + "x", "x" + "\n" * 1_000_000])
+def test_very_long_white_space_encodes_as_in_the_library(text):
+    library = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    assert np.frombuffer(ByteTokenizer(FOLDER).encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
