@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 from functools import cached_property, lru_cache
 
 import ahocorasick
@@ -27,6 +28,20 @@ NEVER = 1 << 40
 END = "\0"
 
 
+class _Parts(dict):
+    """Ids of the parts of texts between spaces; short ones are kept."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self.encode(part)
+        if len(part) < 64:
+            self[part] = ids
+        return ids
+
+
 class PrefixEncoder:
     """Encodes and decodes as a vocabulary file of the tokenizers library does,
     for BPE models with a word-end mark, no decoder and white space left out.
@@ -48,7 +63,7 @@ class PrefixEncoder:
             self.made.setdefault(ids[left + right], (rank, *pair))
         self.fits: dict[tuple[int, int], bool] = {}
         self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.parts = _Parts(self._part)
 
     @cached_property
     def automaton(self) -> ahocorasick.Automaton:
@@ -125,15 +140,9 @@ class PrefixEncoder:
             if piece in self.special:
                 out.append(np.array([self.special[piece]], "<u4").tobytes())
                 continue
-            if len(parts) > CACHED:
+            if len(parts) > 2 * CACHED:
                 parts.clear()
-            for part in piece.split(" "):
-                ids = parts.get(part)
-                if ids is None:
-                    ids = self._part(part)
-                    if len(part) < 64:
-                        parts[part] = ids
-                out.append(ids)
+            out += map(parts.__getitem__, piece.split(" "))
         return b"".join(out)
 
     def decode(self, ids: bytes) -> str:
