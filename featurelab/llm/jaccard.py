@@ -4,18 +4,21 @@ The shingles' 64-bit hashes are the universe, cut into equal segments.  Two
 sets that link differ in few shingles, fewer than there are segments, so they
 agree in one segment at least; a segment kept with its one-deletion
 neighbourhood may also differ by one.  How many segments a size band has, and
-how many carry deletions, is chosen by cost.  Sets that share a key are
-verified by their whole intersection.
+how many carry deletions, is chosen by cost.  Each set leaves out its most
+frequent segments, as many as the allocation has to spare.  Sets that share a
+key are verified by their whole intersection.
 """
 
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import chain
+from math import exp, lgamma, log
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurelab.llm.links import components
@@ -25,10 +28,8 @@ from featurelab.session import checkpointed, run_folder, ship_library
 BAND_GROWTH = 1.5
 BLOCK_SHINGLES = 1 << 18
 SKETCH_BITS = 256
-#: Cells in which two parity sketches differ; the longer one is folded onto the other.
-FLIPS = """aggregate(sequence(0, least(size(one.sketch), size(two.sketch)) - 1), 0, (n, i) -> n + bit_count(one.sketch[i] ^ two.sketch[i]
-    ^ if(size(one.sketch) > size(two.sketch), one.sketch[i + size(two.sketch)], 0L)
-    ^ if(size(two.sketch) > size(one.sketch), two.sketch[i + size(one.sketch)], 0L)))"""
+BLOCK_LONGS = 1 << 16
+BAND_BITS = np.uint64(63)
 PARCEL_KEYS = 1 << 21
 PART_SETS = 1 << 14
 
@@ -39,53 +40,59 @@ def band_top(band: int) -> int:
     return int(8 * BAND_GROWTH ** band)
 
 
+def own_band(n: int) -> int:
+    """The size band of a set of ``n``."""
+    return next(b for b in range(int(BAND_BITS) - 1) if n <= band_top(b))
+
+
 @lru_cache(None)
 def allocation(band: int, percent: int, sets: int) -> tuple[int, int, int]:
     """Segments, how many of them carry one-deletion keys, and spare ones.
 
     Linked sets of the band differ in at most ``most`` shingles.  A plain
     segment counts 1 and one with deletions 2; together they must exceed
-    ``most`` by the spare ones, which is how many a set may leave out: those
-    with the fewest shingles, which texts share by chance.  All sets rank equal
-    segments alike, so of those that two linked sets share, one stays in both.
-    The cheapest split is taken: keys written plus partners met by chance, which
-    grow with the number of sets and fall 64-fold with each shingle of a segment."""
+    ``most`` by the spare ones, which is how many plain ones a set may leave out:
+    those that most sets have.  All sets rank equal segments alike, so of those
+    that two linked sets share, the rarest stays in both.
+    The cheapest split is taken: keys written plus partners met by chance.  Those
+    come from empty segments, and from ones that a deletion empties, which no set
+    may leave out."""
     most = (100 - percent) * 2 * band_top(band) // (100 + percent)
     if not most:
         return 0, 0, 0
-    spare = 1 + most // 8
 
-    def cost(deleting: int) -> float:
+    def cost(split: tuple[int, int]) -> float:
+        deleting, spare = split
         segments = most + 1 + spare - deleting
         load = band_top(band) / BAND_GROWTH ** 0.5 / segments
-        return (segments + deleting * load) * (1 + sets * 64.0 ** -load)
+        empty = max(segments - deleting, 1e-9) * exp(-load)
+        left = exp((spare + 1) * log(empty) - lgamma(spare + 2))
+        return segments + deleting * load + sets * (left + deleting * (1 + load) * exp(-load))
 
-    deleting = min(range((most + 1) // 2 + 1), key=cost)
+    deleting, spare = min(((d, s) for d in range(0, (most + 1) // 2 + 1, 1 + most // 256) for s in (0, 1 + most // 8)), key=cost)
     return most + 1 + spare - deleting, deleting, spare
 
 
 def segment_keys(hashes: np.ndarray, percent: int, sets: int) -> np.ndarray:
-    """The index keys of one set, given as sorted distinct hashes."""
+    """The index keys of one set, given as sorted distinct hashes.  Their last
+    bits (``BAND_BITS``) tell the size band, or that the set must keep the key."""
     n, keys = len(hashes), []
-    own = next(b for b in range(200) if n <= band_top(b))
+    own = own_band(n)
     values = mix(hashes ^ np.uint64(0x5851F42D4C957F2D))
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(values, out=sums[1:])
     for band in (own, own + 1):
-        segments, deleting, spare = allocation(band, percent, sets)
+        segments, deleting, _ = allocation(band, percent, sets)
         if not segments or band > own and 100 * n < percent * (band_top(own) + 1):
             continue
         place = ((hashes >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
         cuts = np.searchsorted(place, np.arange(segments + 1, dtype=np.uint64))
         salt = mix(np.arange(segments, dtype=np.uint64) + np.uint64(band << 32))
         plain = sums[cuts[1:]] - sums[cuts[:-1]] + salt
-        weakest = np.lexsort((plain, np.diff(cuts)))
-        weakest = weakest[weakest >= deleting]
-        keys.append(np.delete(plain, weakest[:spare]))
-        if deleting:
-            held = slice(0, cuts[deleting])
-            keys.append(plain[place[held].astype(np.int64)] - values[held])
-    return np.unique(mix(np.concatenate(keys))) if keys else np.zeros(0, np.uint64)
+        held = slice(0, cuts[deleting])
+        fixed = np.concatenate([plain[:deleting], plain[place[held].astype(np.int64)] - values[held]])
+        keys += [mix(plain[deleting:]) & ~BAND_BITS | np.uint64(band), mix(fixed) | BAND_BITS]
+    return np.unique(np.concatenate(keys)) if keys else np.zeros(0, np.uint64)
 
 
 def _sketch(hashes: np.ndarray) -> np.ndarray:
@@ -206,6 +213,82 @@ def meetings(documents: DataFrame, size: int, percent: int, sets: int) -> DataFr
     return parcels.repartition(parts, "target").mapInArrow(read, "key long, doc_id long")
 
 
+def rarest(keyed: DataFrame, percent: int, sets: int, largest: int) -> DataFrame:
+    """``keyed`` (``key``, ``set_id``) without the most frequent keys of each set
+    and size band, as many as ``allocation`` has to spare.  No set has more than
+    ``largest`` shingles."""
+    spare = F.array(*[F.lit(allocation(band, percent, sets)[2]) for band in range(own_band(largest) + 2)])
+    band = F.col("key").bitwiseAND(int(BAND_BITS)).cast("int")
+    often = keyed.groupBy("key").agg(F.count("*").alias("n"))
+    frequent = Window.partitionBy("set_id", band).orderBy(F.desc("n"), "key")
+    ranked = keyed.join(often, "key").withColumn("rank", F.row_number().over(frequent))
+    return ranked.where(F.col("rank") > F.coalesce(F.get(spare, band), F.lit(0))).select("key", "set_id")
+
+
+def in_blocks(rows: DataFrame, group: str, weight: Column, most: int) -> DataFrame:
+    """``rows`` with block numbers ``i`` and ``j``: every two rows of a ``group``
+    share a block, and a block holds a ``weight`` of about ``2 * most``."""
+    parts = rows.groupBy(group).agg(F.ceil(F.sum(weight) / most).alias("parts"))
+    placed = rows.join(parts, group).withColumn("part", F.pmod(F.xxhash64("set_id"), F.greatest("parts", F.lit(1))))
+    placed = placed.withColumn("other", F.explode(F.expr("sequence(0L, greatest(parts, 1L) - 1)")))
+    return placed.withColumn("i", F.least("part", "other")).withColumn("j", F.greatest("part", "other")).drop("parts", "part", "other")
+
+
+def _folded(sketches: np.ndarray, width: int) -> np.ndarray:
+    """Parity sketches, one a row, as ones of fewer cells."""
+    return np.bitwise_xor.reduce(sketches.reshape(len(sketches), -1, width), axis=1)
+
+
+def with_partner(n: np.ndarray, sketches: list[np.ndarray], percent: int) -> np.ndarray:
+    """Whether the parity sketch of each set allows another to be as similar.
+    Sets come by size, ``n``, so those with equally long sketches adjoin."""
+    found = np.zeros(len(n), bool)
+    lengths = np.array([len(s) for s in sketches])
+    cuts = [0, *(np.flatnonzero(np.diff(lengths)) + 1), len(n)]
+    runs = [(a, b, np.stack(sketches[a:b])) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    first, last = np.searchsorted(100 * n, percent * n), np.searchsorted(percent * n, 100 * n, "right")
+    for i in range(len(n)):
+        for a, b, held in runs if not found[i] else ():
+            a, b, held = max(a, first[i]), min(b, last[i]), held[max(first[i] - a, 0):max(last[i] - a, 0)]
+            if a >= b:
+                continue
+            width = min(held.shape[1], lengths[i])
+            flips = np.bitwise_count(_folded(held, width) ^ _folded(sketches[i][None], width)).sum(1, dtype=np.int64)
+            near = (100 + percent) * flips <= (100 - percent) * (n[i] + n[a:b])
+            if a <= i < b:
+                near[i - a] = False
+            found[a:b] |= near
+            found[i] |= near.any()
+    return found
+
+
+def partnered(met: DataFrame, percent: int) -> DataFrame:
+    """``met_at``, ``set_id`` and ``n_shingles`` of the sets that ``with_partner``
+    finds among those of one ``hub``.  A task holds one block at a time."""
+
+    def run(batches):
+        rest = None
+        for batch in chain(batches, [None]):
+            held = [b for b in (rest, batch) if b is not None and b.num_rows]
+            if not held:
+                continue
+            rows = pa.concat_batches(held)
+            hub, i, j, ids, n = (rows[c].to_numpy() for c in ("hub", "i", "j", "set_id", "n_shingles"))
+            cuts = np.flatnonzero((hub[1:] != hub[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1])) + 1
+            cuts = np.concatenate([[0], cuts, [len(hub)] if batch is None else []]).astype(np.int64)
+            rest = rows.slice(int(cuts[-1]))
+            at, flat = rows["sketch"].offsets.to_numpy(), rows["sketch"].values.to_numpy().view(np.uint64)
+            found = np.zeros(len(hub), bool)
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                found[a:b] = with_partner(n[a:b], [flat[at[k]:at[k + 1]] for k in range(a, b)], percent)
+            yield pa.record_batch([pa.array(c[found]) for c in (hub, ids, n)], ["met_at", "set_id", "n_shingles"])
+
+    order = ["hub", "i", "j"]
+    blocks = in_blocks(met, "hub", F.size("sketch"), BLOCK_LONGS).select(*order, "set_id", "n_shingles", "sketch")
+    sorted_blocks = blocks.repartition(*order).sortWithinPartitions(*order, "n_shingles")
+    return sorted_blocks.mapInArrow(run, "met_at long, set_id long, n_shingles long").distinct()
+
+
 def _connected(table: pa.Table, percent: int) -> pa.Table:
     """Links enough to connect what links connect among the sets of a block."""
     ids, lists = table["set_id"].to_numpy(), table["items"].combine_chunks()
@@ -253,18 +336,15 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     folder = run_folder(spark, "near-duplicates")
     shingle_sets(documents, size).withColumnRenamed("items", "sketch").write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
-    meetings(documents, size, percent, rows.count()).write.parquet(f"{folder}/meetings")
+    count, largest = rows.agg(F.count("*"), F.coalesce(F.max("n_shingles"), F.lit(0))).first()
+    meetings(documents, size, percent, count).write.parquet(f"{folder}/meetings")
     keyed = spark.read.parquet(f"{folder}/meetings").join(rows.where("set_id is not null").select("doc_id", "set_id").distinct(), "doc_id").select("key", "set_id")
+    keyed = checkpointed(rarest(keyed.distinct(), percent, count, largest))
     shared = keyed.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub <> last").select("key", "hub")
     near = keyed.join(shared, "key").where("set_id <> hub").select("hub", "set_id").distinct()
     sketched = rows.where("set_id is not null").select("set_id", "n_shingles", "sketch").distinct()
     met = checkpointed(near.union(near.select("hub", "hub").distinct()).join(sketched, "set_id"))
-    one, two = met.alias("one"), met.alias("two")
-    alike = F.expr(f"one.hub = two.hub and one.set_id <> two.set_id and {percent} * one.n_shingles <= 100 * two.n_shingles"
-                   f" and {percent} * two.n_shingles <= 100 * one.n_shingles"
-                   f" and {100 + percent} * {FLIPS} <= {100 - percent} * (one.n_shingles + two.n_shingles)")
-    close = one.join(two, alike, "left_semi").select(F.col("hub").alias("met_at"), "set_id", "n_shingles")
-    close = checkpointed(close)
+    close = checkpointed(partnered(met, percent))
     members = close.join(close.groupBy("met_at").agg(F.min("set_id").alias("hub")), "met_at").select("hub", "set_id", "n_shingles", "met_at")
 
     owners = rows.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
@@ -278,10 +358,9 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     joined = checkpointed(components(links)).withColumnRenamed("id", "set_id")
 
     placed = members.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    apart = placed.groupBy("met_at").agg(F.count("*").alias("n"), F.min("component").alias("c"), F.max("component").alias("d"), F.sum("n_shingles").alias("all"))
-    apart = apart.where("n > 2 and c <> d").select("met_at", F.ceil(F.col("all") / BLOCK_SHINGLES).alias("parts"))
-    blocks = placed.join(apart, "met_at").join(sets, "set_id").withColumn("part", F.pmod(F.xxhash64("set_id"), "parts")).withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
-    blocks = blocks.select("met_at", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "set_id", "items")
+    apart = placed.groupBy("met_at").agg(F.count("*").alias("n"), F.min("component").alias("c"), F.max("component").alias("d"))
+    apart = placed.join(apart.where("n > 2 and c <> d").select("met_at"), "met_at")
+    blocks = in_blocks(apart, "met_at", F.col("n_shingles"), BLOCK_SHINGLES).join(sets, "set_id").select("met_at", "i", "j", "set_id", "items")
     more = checkpointed(blocks.groupBy("met_at", "i", "j").applyInArrow(lambda t: _connected(t, percent), "a long, b long"))
     joined = checkpointed(components(links.union(more))).withColumnRenamed("id", "set_id")
 

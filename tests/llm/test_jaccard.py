@@ -91,3 +91,32 @@ def test_keys_meet_within_and_between_parcels(documents, monkeypatch):
     pairs = {(i, j) for ids in found.values() for i in ids for j in ids if i < j}
     assert pairs == {(i, j) for i in range(60) for j in range(i + 1, 60) if i % 7 == j % 7}
     assert all(len(ids) > 1 for ids in found.values())
+
+
+def test_rarest_keys_still_meet(spark):
+    """Made-up sets: two that link share a key after the frequent ones are left out."""
+    draw = np.random.default_rng(8)
+    rows, linked = [], []
+    for at in range(0, 400, 2):
+        n = int(draw.choice([9, 20, 45, 130]))
+        base = draw.integers(0, 1 << 63, n + n // 10).astype(np.uint64)
+        one, two = np.unique(base[:n]), np.unique(base[n // 10:])
+        linked.append((at, at + 1))
+        rows += [(int(k), i) for i, s in ((at, one), (at + 1, two)) for k in jaccard.segment_keys(s, 80, 10 ** 6).view(np.int64)]
+    kept = {}
+    for r in jaccard.rarest(spark.createDataFrame(rows, "key long, set_id long"), 80, 10 ** 6, 200).collect():
+        kept.setdefault(r.set_id, set()).add(r.key)
+    assert sum(map(len, kept.values())) < len(rows)
+    assert all(kept[a] & kept[b] for a, b in linked)
+
+
+def test_partners_by_sketch():
+    """Every two sets that link find each other, whatever the sketches' lengths."""
+    draw = np.random.default_rng(9)
+    base = draw.integers(0, 1 << 63, 700).astype(np.uint64)
+    sets = [np.unique(base[:n]) for n in (240, 250, 270, 520, 600)] + [np.unique(draw.integers(0, 1 << 63, n).astype(np.uint64)) for n in (240, 260, 400, 600)]
+    sets.sort(key=len)
+    n = np.array([len(s) for s in sets])
+    found = jaccard.with_partner(n, [jaccard._sketch(s) for s in sets], 80)
+    own = [bool(np.isin(s, base).all()) for s in sets]
+    assert found.tolist() == own
