@@ -120,3 +120,9 @@ def test_partners_by_sketch():
     found = jaccard.with_partner(n, [jaccard._sketch(s) for s in sets], 80)
     own = [bool(np.isin(s, base).all()) for s in sets]
     assert found.tolist() == own
+
+
+def test_index_is_dealt_by_length_of_documents(documents):
+    few = documents([(1, "a b c d e f"), (2, "a b c d e f")])
+    parts = [jaccard.meetings(few, 5, 80, 2, total).rdd.getNumPartitions() for total in (4, 100 << 20)]
+    assert parts[1] >= parts[0] + 100
