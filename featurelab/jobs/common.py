@@ -14,7 +14,7 @@ from featurelab.functions.columns import col
 from featurelab.functions.numeric import as_double
 from featurelab.operators.activity import ACTIVITY_COLUMNS, daily_player_activity
 from featurelab.session import checkpointed
-from featurelab.sources.lines import distinct_lines, distinct_lines_where
+from featurelab.sources.lines import distinct_lines, distinct_lines_where, enough_tasks
 from featurelab.sources.tables import LINE_MEASURES, read_table
 
 
@@ -24,7 +24,8 @@ def play_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lines(spark: SparkSession, data_dir: str, columns: Sequence[str], cluster_by: str | None = None) -> DataFrame:
     """Distinct lines with ``columns`` (plus the line key), NaN as NULL."""
-    return distinct_lines(play_logs(spark, data_dir), columns, cluster_by=cluster_by)
+    logs = play_logs(spark, data_dir)
+    return distinct_lines(logs, columns, cluster_by=cluster_by, tasks=enough_tasks(logs))
 
 
 def screened_lines(spark: SparkSession, data_dir: str, columns: Sequence[str], where) -> DataFrame:
@@ -53,7 +54,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-player, per-day activity table."""
-    return daily_player_activity(lines(spark, data_dir, ACTIVITY_COLUMNS, cluster_by="logid"))
+    return daily_player_activity(lines(spark, data_dir, ACTIVITY_COLUMNS, cluster_by="logid"), enough_tasks(play_logs(spark, data_dir)))
 
 
 def _clean(c: str) -> str:

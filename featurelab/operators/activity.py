@@ -20,12 +20,14 @@ DAY_SUMS = ("playtime", "kills", "deaths", "getexp", "getgold", "usegold", "getg
 ACTIVITY_COLUMNS = ("logid", "pid", "log_type", "event_time", "mygold") + DAY_SUMS
 
 
-def daily_player_activity(lines: DataFrame) -> DataFrame:
+def daily_player_activity(lines: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per (pid, dt) with line and action counts, day sums, the day's
     largest ``mygold`` and the number of shop lines.
 
     ``lines`` holds each line once with NaN already NULL.  Lines with a NULL
     pid are left out; sums skip NULLs and are NULL when every value is.
+    ``tasks`` sets how many share the days of a large table, so that none holds
+    more of them as the table grows.
     """
     day = (lines.where(F.col("pid").isNotNull())
            .withColumn("dt", F.to_date("event_time")))
@@ -34,6 +36,8 @@ def daily_player_activity(lines: DataFrame) -> DataFrame:
                        F.count_if(F.col("log_type") == "shop").alias("shop_lines"),
                        F.max("mygold").alias("mygold"),
                        *[F.sum(F.col(c).cast("double")).alias(c) for c in DAY_SUMS]))
+    if tasks:
+        per_action = per_action.repartition(tasks, "pid", "dt")
     return (per_action.groupBy("pid", "dt")
             .agg(F.sum("lines").alias("lines"),
                  F.count(F.lit(1)).alias("actions"),

@@ -19,6 +19,8 @@ from featurelab.functions.numeric import as_double, finite_or_null
 from featurelab.session import checkpointed
 from featurelab.sources.tables import LINE_KEY
 
+LINES_PER_TASK = 250_000
+
 
 def clean_doubles(df: DataFrame) -> DataFrame:
     """NaN and infinities to NULL in every float or double column."""
@@ -31,7 +33,16 @@ def clean_doubles(df: DataFrame) -> DataFrame:
     return df.select(*exprs)
 
 
-def first_arrivals(lines: DataFrame, key: Sequence[str] = LINE_KEY, cluster_by: str | None = None) -> DataFrame:
+def enough_tasks(stored: DataFrame) -> int | None:
+    """How many tasks to deal a stored table to so that each holds about
+    ``LINES_PER_TASK`` lines; None if the session's own number is enough.  The
+    files know their number of rows, so no column is read."""
+    tasks = stored.count() // LINES_PER_TASK
+    return tasks if tasks > int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
+def first_arrivals(lines: DataFrame, key: Sequence[str] = LINE_KEY, cluster_by: str | None = None,
+                   tasks: int | None = None) -> DataFrame:
     """Each key once: the row with the smallest ``ingest_time``.
 
     One shuffle by the key (or by ``cluster_by``, one of its columns, so a
@@ -40,18 +51,24 @@ def first_arrivals(lines: DataFrame, key: Sequence[str] = LINE_KEY, cluster_by:
     equal in key and arrival time are copies) are dropped by a hash
     aggregate on the same partitioning.  There is no map-side sort and no
     second shuffle, and a key's copies are a handful of rows, so no task is
-    hot whatever the player or server.
+    hot whatever the player or server.  ``tasks`` sets how many share the lines,
+    so that none holds more as a table grows (see :func:`enough_tasks`).
     """
     keys = [col(k) for k in key]
-    rows = lines.repartition(col(cluster_by)) if cluster_by else lines
+    rows = _dealt(lines, [cluster_by] if cluster_by else key, tasks) if cluster_by or tasks else lines
     first_at = F.min("ingest_time").over(Window.partitionBy(*keys))
     kept = (rows.withColumn("_first_at", first_at)
             .where(F.col("ingest_time") == F.col("_first_at")).drop("_first_at"))
     return kept.dropDuplicates().select(*[col(c) for c in lines.columns])
 
 
+def _dealt(lines: DataFrame, by: Sequence[str], tasks: int | None) -> DataFrame:
+    return lines.repartition(*([tasks] if tasks else []), *[col(c) for c in by])
+
+
 def distinct_lines(play_logs: DataFrame, columns: Sequence[str] | None = None,
-                   key: Sequence[str] = LINE_KEY, cluster_by: str | None = None) -> DataFrame:
+                   key: Sequence[str] = LINE_KEY, cluster_by: str | None = None,
+                   tasks: int | None = None) -> DataFrame:
     """Each line once, with ``key`` plus ``columns`` (all columns by default).
 
     The first arrival (smallest ``ingest_time``) of a line is kept, so the
@@ -68,9 +85,9 @@ def distinct_lines(play_logs: DataFrame, columns: Sequence[str] | None = None,
     read = names + (["ingest_time"] if has_arrival and "ingest_time" not in names else [])
     df = clean_doubles(play_logs.select(*[col(n) for n in read]))
     if not has_arrival:
-        df = df.repartition(col(cluster_by)) if cluster_by else df
+        df = _dealt(df, [cluster_by] if cluster_by else key, tasks) if cluster_by or tasks else df
         return df.dropDuplicates(list(key))
-    return first_arrivals(df, key, cluster_by).select(*[col(n) for n in names])
+    return first_arrivals(df, key, cluster_by, tasks).select(*[col(n) for n in names])
 
 
 def distinct_lines_where(play_logs: DataFrame, columns: Sequence[str], where: Column,
