@@ -6,8 +6,8 @@ re-sent up to a few hours after its first arrival.  Each job runs
 
 * **Copies count once.**  Within a batch the first arrival of each
   (logid, logdetailid) is kept; across batches a *seen-keys* table, written
-  beside the job's output and partitioned by ingest hour, is anti-joined —
-  only the hours inside the re-send horizon are read, so the memory of seen
+  beside the job's output with the ingest hour of each key, is anti-joined —
+  only the hours inside the re-send horizon are joined, so the memory of seen
   lines is bounded by the horizon, not by the history.
 * **Writes are idempotent.**  Every output of batch ``n`` goes to its own
   ``batch_id=n`` folder and is skipped when that folder already holds a
@@ -33,7 +33,8 @@ from featurelab.sources.tables import LINE_KEY, PLAY_LOGS_SCHEMA
 
 BATCH = "batch_id"
 WRITE = "write"
-# The seen-keys table: line key, partitioned by batch and hour of arrival.
+# The seen-keys table: line key and hour of arrival.  Few files a batch; their
+# statistics tell which hold recent hours.
 SEEN_SCHEMA = "logid bigint, logdetailid bigint, ingest_hour bigint"
 
 
@@ -92,7 +93,7 @@ def committed_batches(spark: SparkSession, root: str) -> list[int]:
 
 
 class SeenLines:
-    """The keys of lines already taken, partitioned by ingest hour, read only
+    """The keys of lines already taken, used only
     within ``horizon_hours`` of the batch's earliest arrival."""
 
     def __init__(self, root: str, horizon_hours: float = 6.0):
@@ -114,7 +115,7 @@ class SeenLines:
 
     def remember(self, new: DataFrame, batch_id: int) -> None:
         hour = F.date_format("ingest_time", "yyyyMMddHH").cast("long").alias("ingest_hour")
-        write_once(new.select(*LINE_KEY, hour), batch_path(self.root, batch_id), ["ingest_hour"])
+        write_once(new.select(*LINE_KEY, hour), batch_path(self.root, batch_id))
 
 
 def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
