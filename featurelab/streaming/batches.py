@@ -56,6 +56,7 @@ def attempts(spark: SparkSession, path: str) -> list[str]:
 
 def write_once(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> bool:
     """Write ``df`` to ``path`` unless a committed write is already there.
+    Rows of one partition value are brought together first, so there are few files.
     Each try has a folder of its own, so what a crash leaves behind is neither
     read nor removed.  Returns whether it wrote."""
     spark = df.sparkSession
@@ -63,7 +64,7 @@ def write_once(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> bo
         return False
     writer = df.write
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
     writer.parquet(f"{path}/{WRITE}=w{uuid.uuid4().hex[:12]}")
     return True
 
