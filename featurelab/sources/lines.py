@@ -35,10 +35,13 @@ def clean_doubles(df: DataFrame) -> DataFrame:
 
 def enough_tasks(stored: DataFrame) -> int | None:
     """How many tasks to deal a stored table to so that each holds about
-    ``LINES_PER_TASK`` lines; None if the session's own number is enough.  The
-    files know their number of rows, so no column is read."""
+    ``LINES_PER_TASK`` lines; None if the session's own number is enough, of which
+    Spark may merge all but one a core.  The files know their number of rows, so no
+    column is read."""
+    spark = stored.sparkSession
     tasks = stored.count() // LINES_PER_TASK
-    return tasks if tasks > int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+    own = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return tasks if tasks > min(own, spark.sparkContext.defaultParallelism) else None
 
 
 def first_arrivals(lines: DataFrame, key: Sequence[str] = LINE_KEY, cluster_by: str | None = None,
@@ -47,19 +50,17 @@ def first_arrivals(lines: DataFrame, key: Sequence[str] = LINE_KEY, cluster_by:
 
     One shuffle by the key (or by ``cluster_by``, one of its columns, so a
     later grouping by that column reuses the partitioning); within it the
-    first arrival time per key is a window minimum and exact copies (rows
-    equal in key and arrival time are copies) are dropped by a hash
-    aggregate on the same partitioning.  There is no map-side sort and no
+    rows of a key are sorted by arrival and the one with none before it stays,
+    so no row is held but the sorted ones.  There is no map-side sort and no
     second shuffle, and a key's copies are a handful of rows, so no task is
     hot whatever the player or server.  ``tasks`` sets how many share the lines,
     so that none holds more as a table grows (see :func:`enough_tasks`).
     """
     keys = [col(k) for k in key]
     rows = _dealt(lines, [cluster_by] if cluster_by else key, tasks) if cluster_by or tasks else lines
-    first_at = F.min("ingest_time").over(Window.partitionBy(*keys))
-    kept = (rows.withColumn("_first_at", first_at)
-            .where(F.col("ingest_time") == F.col("_first_at")).drop("_first_at"))
-    return kept.dropDuplicates().select(*[col(c) for c in lines.columns])
+    arrivals = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("ingest_time"))
+    first = rows.withColumn("_earlier", F.lag(F.lit(True)).over(arrivals)).where(F.col("_earlier").isNull())
+    return first.select(*[col(c) for c in lines.columns])
 
 
 def _dealt(lines: DataFrame, by: Sequence[str], tasks: int | None) -> DataFrame:
