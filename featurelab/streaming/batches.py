@@ -5,8 +5,9 @@ re-sent up to a few hours after its first arrival.  Each job runs
 ``foreachBatch`` with three guarantees:
 
 * **Copies count once.**  Within a batch the first arrival of each
-  (logid, logdetailid) is kept; across batches a *seen-keys* table, written
-  beside the job's output with the ingest hour of each key, is anti-joined —
+  (logid, logdetailid) is kept; across batches the keys taken before are
+  anti-joined.  They are read from the job's own table if that keeps every new
+  line with its arrival, else from a *seen-keys* table written beside it —
   only the hours inside the re-send horizon are joined, so the memory of seen
   lines is bounded by the horizon, not by the history.
 * **Writes are idempotent.**  Every output of batch ``n`` goes to its own
@@ -36,6 +37,8 @@ WRITE = "write"
 # The seen-keys table: line key and hour of arrival.  Few files a batch; their
 # statistics tell which hold recent hours.
 SEEN_SCHEMA = "logid bigint, logdetailid bigint, ingest_hour bigint"
+# What is read of a table that keeps whole lines.
+ARRIVAL_SCHEMA = "logid bigint, logdetailid bigint, ingest_time timestamp_ntz"
 
 
 def read_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -95,24 +98,32 @@ def committed_batches(spark: SparkSession, root: str) -> list[int]:
 
 class SeenLines:
     """The keys of lines already taken, used only
-    within ``horizon_hours`` of the batch's earliest arrival."""
+    within ``horizon_hours`` of the batch's earliest arrival.
 
-    def __init__(self, root: str, horizon_hours: float = 6.0):
+    ``root`` is a table of keys that :meth:`remember` adds to.  With
+    ``whole_lines`` it is a table of the job itself, which keeps the key and
+    ``ingest_time`` of every new line, so there is nothing else to write."""
+
+    def __init__(self, root: str, horizon_hours: float = 6.0, whole_lines: bool = False):
         self.root = root
         self.horizon_hours = horizon_hours
+        self.whole_lines = whole_lines
 
     def new_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """First arrivals of the batch not taken by an earlier batch."""
         spark = batch.sparkSession
         first = first_arrivals(batch)
-        earliest = batch.agg(F.min("ingest_time")).collect()[0][0]
-        if earliest is None or not committed_batches(spark, self.root):
-            return first
-        lo = int((earliest - dt.timedelta(hours=self.horizon_hours)).strftime("%Y%m%d%H"))
         earlier = [b for b in committed_batches(spark, self.root) if b != batch_id]
-        seen = read_batches(spark, self.root, SEEN_SCHEMA, earlier)
-        recent = seen.where(F.col("ingest_hour") >= lo).select(*LINE_KEY)
-        return first.join(recent, list(LINE_KEY), "left_anti")
+        earliest = batch.agg(F.min("ingest_time")).collect()[0][0] if earlier else None
+        if earliest is None:
+            return first
+        since = (earliest - dt.timedelta(hours=self.horizon_hours)).replace(minute=0, second=0, microsecond=0)
+        if self.whole_lines:
+            seen = read_batches(spark, self.root, ARRIVAL_SCHEMA, earlier).where(F.col("ingest_time") >= F.lit(since))
+        else:
+            hour = int(since.strftime("%Y%m%d%H"))
+            seen = read_batches(spark, self.root, SEEN_SCHEMA, earlier).where(F.col("ingest_hour") >= hour)
+        return first.join(seen.select(*LINE_KEY), list(LINE_KEY), "left_anti")
 
     def remember(self, new: DataFrame, batch_id: int) -> None:
         hour = F.date_format("ingest_time", "yyyyMMddHH").cast("long").alias("ingest_hour")

@@ -34,7 +34,7 @@ def _schema(columns: Sequence[str], day: str) -> T.StructType:
     return T.StructType([*[PLAY_LOGS_SCHEMA[c] for c in columns if c != day], T.StructField(day, T.DateType())])
 
 
-CLEAN_SCHEMA = _schema(CLEAN_COLUMNS, "event_date")
+JUDGED_SCHEMA = _schema(CLEAN_COLUMNS, "event_date").add("reason", T.StringType())
 PENDING_SCHEMA = _schema([*KEY, "ingest_time", *[c for c in ACTIVITY_COLUMNS if c != "logid"]], "dt")
 
 
@@ -44,23 +44,26 @@ def _checkpoint(out: str) -> str:
 
 # -- ingest -----------------------------------------------------------------
 def ingest_stream(stream: DataFrame, out: str, horizon_hours: float = 6.0) -> StreamingQuery:
-    """Validate, de-duplicate and normalise lines; append clean lines to
-    ``out/clean`` (by event_date) and bad ones to ``out/quarantine``."""
-    seen = SeenLines(f"{out}/_seen", horizon_hours)
+    """Validate, de-duplicate and normalise lines; append them to ``out/lines`` by
+    the reason to quarantine them (null for clean ones) and event_date, and the bad
+    ones to ``out/quarantine``.
+
+    New lines are worked out and written once; the quarantine and the memory of
+    seen lines are read from what was written."""
+    seen = SeenLines(f"{out}/lines", horizon_hours, whole_lines=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = seen.new_lines(normalize_lines(batch), batch_id).withColumn("reason", bad_reason()).persist()
-        write_once(new.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS),
-                   batch_path(f"{out}/clean", batch_id), ["event_date"])
-        write_once(new.where(F.col("reason").isNotNull()), batch_path(f"{out}/quarantine", batch_id))
-        seen.remember(new, batch_id)
-        new.unpersist()
+        new = seen.new_lines(normalize_lines(batch), batch_id).withColumn("reason", bad_reason())
+        write_once(new, batch_path(f"{out}/lines", batch_id), ["reason", "event_date"])
+        written = read_batches(batch.sparkSession, f"{out}/lines", JUDGED_SCHEMA, [batch_id])
+        write_once(written.where(F.col("reason").isNotNull()), batch_path(f"{out}/quarantine", batch_id))
 
     return run_batches(stream, handle, _checkpoint(out))
 
 
 def read_clean(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/clean", CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
+    lines = read_batches(spark, f"{out}/lines", JUDGED_SCHEMA)
+    return lines.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
 
 
 # -- whitelist filter -------------------------------------------------------------
