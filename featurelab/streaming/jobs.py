@@ -88,15 +88,14 @@ def read_kept(spark: SparkSession, out: str) -> DataFrame:
 # -- replay -----------------------------------------------------------------
 def replay_stream(stream: DataFrame, plan: FeaturePlan, names: Sequence[str], out: str,
                   horizon_hours: float = 6.0) -> StreamingQuery:
-    """Append the plan's features (plain names) for each new line."""
-    seen = SeenLines(f"{out}/_seen", horizon_hours)
+    """Append the plan's features (plain names) for each new line, with its
+    ``ingest_time``, by which the table is the memory of seen lines too."""
+    seen = SeenLines(f"{out}/features", horizon_hours, whole_lines=True)
     sources = plan.sources()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = seen.new_lines(batch.select(*KEY, "ingest_time", *sources), batch_id).persist()
-        write_once(plan.apply(new, KEY, list(names), plain=True), batch_path(f"{out}/features", batch_id))
-        seen.remember(new, batch_id)
-        new.unpersist()
+        new = seen.new_lines(batch.select(*KEY, "ingest_time", *sources), batch_id)
+        write_once(plan.apply(new, [*KEY, "ingest_time"], list(names), plain=True), batch_path(f"{out}/features", batch_id))
 
     return run_batches(stream, handle, _checkpoint(out))
 

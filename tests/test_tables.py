@@ -4,6 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from featurelab.plans.feature_plan import resolve_names
 from featurelab.session import run_folder
 from featurelab.sources import ingest, sampling, snapshots
 from featurelab.sources.lines import distinct_lines
@@ -94,6 +95,22 @@ def test_streamed_ingest_survives_a_restart_without_doubles(spark):
     assert os.path.isdir(f"{out}/quarantine")
 
 
+def test_streamed_lines_are_written_once_and_remembered_by_their_own_table(spark):
+    root = run_folder(spark, "replay_test")
+    source, names = f"{root}/source", ["getgold"]
+    plan = resolve_names(names, PLAY_LOGS_SCHEMA.fieldNames())
+    starts = {"ingest": jobs.ingest_stream, "replay": lambda s, out: jobs.replay_stream(s, plan, names, out)}
+    for rows in ([_line(1, 1, 7, 0, getgold=2.0), _line(2, 1, None, 5)], [_line(1, 1, 7, 100), _line(2, 1, None, 110), _line(3, 1, 7, 120)]):
+        _lines(spark, rows).coalesce(1).write.mode("append").parquet(source)
+        for name, start in starts.items():
+            start(batches.read_log_stream(spark, source), f"{root}/{name}").awaitTermination()
+            assert not os.path.exists(f"{root}/{name}/_seen")
+    assert sorted(r.logid for r in jobs.read_clean(spark, f"{root}/ingest").collect()) == [1, 3]
+    assert [r.logid for r in batches.read_batches(spark, f"{root}/ingest/quarantine").collect()] == [2]
+    features = jobs.read_features(spark, f"{root}/replay", ["logid", "getgold"]).collect()
+    assert sorted((r.logid, r.getgold) for r in features) == [(1, 2.0), (2, 1.0), (3, 1.0)]
+
+
 @pytest.mark.parametrize("threshold", [1.0])
 def test_streamed_screen_equals_the_batch_screen(spark, threshold):
     root = run_folder(spark, "screen_test")
