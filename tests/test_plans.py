@@ -2,7 +2,7 @@ import json
 import math
 import os
 
-from featurelab.plans.feature_plan import FeaturePlan
+from featurelab.plans.feature_plan import FeaturePlan, resolve_names
 from featurelab.plans.picks import classify_picks, plan_from_picks, write_plans
 from featurelab.session import run_folder
 
@@ -43,3 +43,14 @@ def test_a_plan_from_picks_replays_and_saves(spark):
     df = spark.createDataFrame([(4.0, 2.0)], "gold double, kills double")
     row = again.apply(df, [], names, plain=True).collect()[0]
     assert row["log1p_sqrt_gold"] == math.log1p(2.0) and row["gold_x_kills"] == 8.0
+
+
+def test_features_of_features_do_not_grow_with_every_step(spark):
+    names = ["np.sqrt(np.log1p(np.sqrt(np.log1p(gold/kills))))", "np.log1p(gold/kills)", "gold"]
+    df = spark.createDataFrame([(1, 8.0, 1.0), (2, 8.0, -1.0), (3, float("nan"), 1.0)], "logid long, gold double, kills double")
+    out = resolve_names(names, df.columns).apply(df, ["logid"], names)
+    assert out._jdf.queryExecution().analyzed().toString().count("try_divide") <= 3
+    deep = math.sqrt(math.log1p(math.sqrt(math.log1p(4.0))))
+    assert out.columns == ["logid", *names]
+    assert sorted(out.collect())[0] == (1, deep, math.log1p(4.0), 8.0)
+    assert sorted(map(tuple, out.where("logid > 1").collect())) == [(2, None, None, 8.0), (3, None, None, None)]
