family_report: count each feature's values once for all its quantiles

Symptom: the report shuffled several times what it read.
Evidence: every value was counted, range-partitioned and sorted twice, once among all values and once among the expressed ones. The ranked counts were then shuffled again, twice, to meet tables of a few rows.
Fix: values are counted once and the ranks of the expressed ones follow by leaving out the zeros. Group sizes (a row per feature and value set) and partition edge totals (two rows a partition) are broadcast, and one aggregate gives all other columns.
Effect: at 1 GB of input CPU 1387 -> 851 s, shuffle 3.23 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 436 -> 235 MB; at 6 GB of input CPU 5735 -> 3221 s, shuffle 17.26 -> 6.60 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.71 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 1456 -> 818 s, shuffle 3.23 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -32,10 +32,11 @@ def expressed(long: DataFrame) -> DataFrame:
 
 
 def quantiles(long: DataFrame, group_cols: Sequence[str], probs: Sequence[float],
-              names: Sequence[str], accuracy: int | None = None) -> DataFrame:
-    """Exact interpolated quantiles, or approximate ones with ``accuracy``."""
+              names: Sequence[str], accuracy: int | None = None, counted: DataFrame | None = None) -> DataFrame:
+    """Exact interpolated quantiles, or approximate ones with ``accuracy``.
+    The exact ones are read from ``counted``, the cumulative counts, if given."""
     if accuracy is None:
-        return ranks.exact_quantiles(long, group_cols, probs, names)
+        return ranks.exact_quantiles(long, group_cols, probs, names, counted)
     return ranks.approx_quantiles(long, group_cols, probs, names, accuracy)
 
 
@@ -139,32 +140,45 @@ def split_histogram(long: DataFrame, threshold: float, bins: int = 30) -> DataFr
     return histogram(sided, ["feature", "side"], bins)
 
 
+def _counted_sets(long: DataFrame) -> DataFrame:
+    """Cumulative counts per feature and value set, 'all' non-NULL values and the
+    'expressed' ones.  The values are counted once: without the zeros, each
+    positive value has just that many fewer below it."""
+    v = F.col("value")
+    every = ranks.cumulative_counts(ranks.value_counts(long, ["feature"], "value"), ["feature"], broadcast_edges=True)
+    zeros = every.where(v == 0).select("feature", F.col("cnt").alias("zeros"))
+    above_zeros = F.when(v > 0, F.coalesce("zeros", F.lit(0))).otherwise(0)
+    sets = F.explode(F.array(F.struct(F.lit("all").alias("set"), F.col("below").alias("below")),
+                             F.struct(F.lit("expressed").alias("set"), (F.col("below") - above_zeros).alias("below"))))
+    # zeros: one row per feature
+    return (every.join(F.broadcast(zeros), "feature", "left").select("feature", "value", "cnt", sets.alias("s"))
+            .select("feature", "s.set", "value", "cnt", "s.below").where((F.col("set") == "all") | (v != 0)))
+
+
 def family_report(long: DataFrame, threshold: float, accuracy: int | None = None) -> DataFrame:
     """One row per feature: sparsity counts; min, median, max, mean over
     non-NULL values (unrounded); q1, q3 and whiskers of the expressed values;
     and the expressed values <= and > ``threshold``.
 
-    Counts and moments come from one aggregate; the median of all values and
-    the quartiles of the expressed values from one quantile pass grouped by
-    (feature, value set)."""
+    The median of all values and the quartiles of the expressed values come
+    from one quantile pass grouped by (feature, value set), all else from one
+    aggregate that they are broadcast to."""
     v, e, t = F.col("value"), is_expressed(), F.lit(float(threshold))
-    stats = long.groupBy("feature").agg(
+    both = (long.where(v.isNotNull()).withColumn("set", F.lit("all"))
+            .unionByName(long.where(e).withColumn("set", F.lit("expressed"))))
+    q = quantiles(both, ["feature", "set"], [0.25, 0.5, 0.75], ["q1", "q2", "q3"], accuracy,
+                  _counted_sets(long) if accuracy is None else None)
+    of = lambda name, value_set: F.max(F.when(F.col("set") == value_set, F.col(name)))
+    box = q.groupBy("feature").agg(of("q2", "all").alias("median"), of("q1", "expressed").alias("q1"),
+                                   of("q3", "expressed").alias("q3"))
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    # box: one row per feature, bounded by the number of features
+    out = long.join(F.broadcast(box), "feature", "left").groupBy("feature", "median", "q1", "q3").agg(
         F.count(F.lit(1)).alias("total"), F.count_if(v.isNull()).alias("null_count"),
         F.count_if(v == 0).alias("zero_count"), F.count_if(e).alias("expressed_count"),
         F.min(v).alias("min"), F.max(v).alias("max"), F.avg(v).alias("mean"),
+        F.min(F.when(e & (v >= F.col("q1") - reach), v)).alias("lower_whisker"),
+        F.max(F.when(e & (v <= F.col("q3") + reach), v)).alias("upper_whisker"),
         F.count_if(e & (v <= t)).alias("data_count"), F.count_if(e & (v > t)).alias("outlier_count"))
-    both = (long.where(v.isNotNull()).withColumn("set", F.lit("all"))
-            .unionByName(long.where(e).withColumn("set", F.lit("expressed"))))
-    q = quantiles(both, ["feature", "set"], [0.25, 0.5, 0.75], ["q1", "q2", "q3"], accuracy)
-    med = q.where(F.col("set") == "all").select("feature", F.col("q2").alias("median"))
-    box = q.where(F.col("set") == "expressed").select(
-        "feature", "q1", "q3", (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo"),
-        (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("hi"))
-    # one row per feature: bounded by the number of features
-    whiskers = (long.where(e).join(F.broadcast(box.select("feature", "lo", "hi")), "feature")
-                .groupBy("feature").agg(F.min(F.when(v >= F.col("lo"), v)).alias("lower_whisker"),
-                                        F.max(F.when(v <= F.col("hi"), v)).alias("upper_whisker")))
-    out = (stats.join(med, "feature", "left").join(box.drop("lo", "hi"), "feature", "left")
-           .join(whiskers, "feature", "left"))
     return out.select("feature", "total", "null_count", "zero_count", "expressed_count", "min", "median",
                       "max", "mean", "q1", "q3", "lower_whisker", "upper_whisker", "data_count", "outlier_count")

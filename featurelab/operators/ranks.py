@@ -87,13 +87,15 @@ def _with_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     return left.join(named, same, "left").drop(*[f"_r_{k}" for k in keys])
 
 
-def cumulative_counts(counts: DataFrame, group_cols: Sequence[str], num_partitions: int | None = None
-                      ) -> DataFrame:
+def cumulative_counts(counts: DataFrame, group_cols: Sequence[str], num_partitions: int | None = None,
+                      broadcast_edges: bool = False) -> DataFrame:
     """Add ``below``: per group, the number of values smaller than ``value``.
 
     ``counts`` is the output of :func:`value_counts`.  The intermediate
     partition-local table is checkpointed (reliably, in the checkpoint
-    folder) so both of its uses see the same partitioning.
+    folder) so both of its uses see the same partitioning.  With
+    ``broadcast_edges`` the totals at the partitions' edges, two rows a
+    partition, go to every task, so the counts are not shuffled to meet them.
     """
     spark = counts.sparkSession
     ship_library(spark)
@@ -113,7 +115,7 @@ def cumulative_counts(counts: DataFrame, group_cols: Sequence[str], num_partitio
     offsets = totals.select(PART, *groups,
                             F.coalesce(F.sum("part_total").over(by_group), F.lit(0)).alias("offset"))
     rows = local.where(~F.col(IS_TOTAL))
-    joined = _with_groups(rows, offsets, [PART, *groups])
+    joined = _with_groups(rows, F.broadcast(offsets) if broadcast_edges else offsets, [PART, *groups])
     below = F.col("below") + F.coalesce("offset", F.lit(0))
     return joined.select(*[col(g) for g in groups], "value", "cnt", below.alias("below"))
 
@@ -129,7 +131,7 @@ def group_sizes(cum: DataFrame, group_cols: Sequence[str]) -> DataFrame:
 
 
 def exact_quantiles(long: DataFrame, group_cols: Sequence[str], probs: Sequence[float],
-                    names: Sequence[str] | None = None) -> DataFrame:
+                    names: Sequence[str] | None = None, counted: DataFrame | None = None) -> DataFrame:
     """Interpolated quantiles of ``value`` per group, one column per prob.
 
     ``long`` has the group columns and a ``value`` column.  The quantile at
@@ -137,14 +139,16 @@ def exact_quantiles(long: DataFrame, group_cols: Sequence[str], probs: Sequence[
     values (0-based), as in the usual "linear" definition.  Groups without
     values are absent.  Output: (group..., n, q_0, q_1, ...) or the given
     ``names``.  No group, however hot, is gathered into one task.
+    ``counted`` gives the cumulative counts of ``long`` where they are at hand.
+    Its groups must stay few as tables grow, like features: their sizes are broadcast.
     """
     groups = list(group_cols)
     names = list(names) if names else [f"q_{i}" for i in range(len(probs))]
     if not groups:
         return exact_quantiles(long.withColumn("_all", F.lit(0)), ["_all"], probs, names).drop("_all")
-    cum = cumulative_counts(value_counts(long, groups, "value"), groups)
+    cum = cumulative_counts(value_counts(long, groups, "value"), groups) if counted is None else counted
     sizes = group_sizes(cum, groups)
-    j = _with_groups(cum, sizes, groups)
+    j = _with_groups(cum, sizes if counted is None else F.broadcast(sizes), groups)
     hit_exprs, aggs = [], []
     for i, p in enumerate(probs):
         h = (F.col("n") - 1) * F.lit(float(p))

@@ -43,6 +43,31 @@ def test_sparsity_summary_and_box(spark):
     assert [(r["row_id"], r["side"]) for r in out] == [(6, "high")]
 
 
+def _family(spark):
+    values = {"mixed": [-4.0, -1.0, 0.0, -0.0, None, 2.0, 2.0, 3.0, 50.0], "zeros": [0.0, 0.0, None],
+              "empty": [None, None], "below": [-3.0, -2.0, 0.0, -1.0]}
+    return spark.createDataFrame([(f, x) for f, xs in values.items() for x in xs], "feature string, value double")
+
+
+def test_family_report_of_negative_zero_and_missing_values(spark):
+    rows = by_id(distribution.family_report(_family(spark), 2.5), "feature")
+    shown = ["total", "null_count", "zero_count", "expressed_count", "min", "median", "max", "mean", "q1", "q3",
+             "lower_whisker", "upper_whisker", "data_count", "outlier_count"]
+    assert {f: [r[c] for c in shown] for f, r in rows.items()} == {
+        "mixed": [9, 1, 2, 6, -4.0, 1.0, 50.0, 6.5, -0.25, 2.75, -4.0, 3.0, 4, 2],
+        "zeros": [3, 1, 2, 0, 0.0, 0.0, 0.0, 0.0, None, None, None, None, 0, 0],
+        "empty": [2, 2, 0, 0, None, None, None, None, None, None, None, None, 0, 0],
+        "below": [4, 0, 1, 3, -3.0, -1.5, 0.0, -1.5, -2.5, -1.5, -3.0, -1.0, 3, 0]}
+
+
+def test_family_report_shuffles_each_value_once(spark, monkeypatch):
+    ranked, whole = [], ranks.cumulative_counts
+    monkeypatch.setattr(ranks, "cumulative_counts", lambda counts, *a, **k: ranked.append(counts) or whole(counts, *a, **k))
+    long = _family(spark)
+    distribution.family_report(long, 2.5)
+    assert sum(c.count() for c in ranked) == long.where("value IS NOT NULL").distinct().count()
+
+
 def test_histogram_bins_cover_all_values(spark):
     long = _long(edge(spark), ["gold", "playtime"])
     h = distribution.histogram(long, ["feature"]).toPandas()
