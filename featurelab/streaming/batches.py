@@ -24,7 +24,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,8 +37,14 @@ WRITE = "write"
 # The seen-keys table: line key and hour of arrival.  Few files a batch; their
 # statistics tell which hold recent hours.
 SEEN_SCHEMA = "logid bigint, logdetailid bigint, ingest_hour bigint"
-# What is read of a table that keeps whole lines.
-ARRIVAL_SCHEMA = "logid bigint, logdetailid bigint, ingest_time timestamp_ntz"
+# What is read of a table that keeps whole lines.  File statistics tell which hold
+# recent hours, but are not used for times without a zone.
+ARRIVAL_SCHEMA = "logid bigint, logdetailid bigint, ingest_time timestamp_ntz, ingest_hour bigint"
+
+
+def arrival_hour() -> Column:
+    """The hour of a line's arrival as a number, such as 2024060113."""
+    return F.date_format("ingest_time", "yyyyMMddHH").cast("long").alias("ingest_hour")
 
 
 def read_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -102,7 +108,8 @@ class SeenLines:
 
     ``root`` is a table of keys that :meth:`remember` adds to.  With
     ``whole_lines`` it is a table of the job itself, which keeps the key and
-    ``ingest_time`` of every new line, so there is nothing else to write."""
+    ``ingest_time`` of every new line, so there is nothing else to write.  If
+    it keeps their :func:`arrival_hour` too, old lines are not read again."""
 
     def __init__(self, root: str, horizon_hours: float = 6.0, whole_lines: bool = False):
         self.root = root
@@ -118,16 +125,16 @@ class SeenLines:
         if earliest is None:
             return first
         since = (earliest - dt.timedelta(hours=self.horizon_hours)).replace(minute=0, second=0, microsecond=0)
+        recent = F.col("ingest_hour") >= int(since.strftime("%Y%m%d%H"))
         if self.whole_lines:
-            seen = read_batches(spark, self.root, ARRIVAL_SCHEMA, earlier).where(F.col("ingest_time") >= F.lit(since))
+            seen = (read_batches(spark, self.root, ARRIVAL_SCHEMA, earlier)
+                    .where((recent | F.col("ingest_hour").isNull()) & (F.col("ingest_time") >= F.lit(since))))
         else:
-            hour = int(since.strftime("%Y%m%d%H"))
-            seen = read_batches(spark, self.root, SEEN_SCHEMA, earlier).where(F.col("ingest_hour") >= hour)
+            seen = read_batches(spark, self.root, SEEN_SCHEMA, earlier).where(recent)
         return first.join(seen.select(*LINE_KEY), list(LINE_KEY), "left_anti")
 
     def remember(self, new: DataFrame, batch_id: int) -> None:
-        hour = F.date_format("ingest_time", "yyyyMMddHH").cast("long").alias("ingest_hour")
-        write_once(new.select(*LINE_KEY, hour), batch_path(self.root, batch_id))
+        write_once(new.select(*LINE_KEY, arrival_hour()), batch_path(self.root, batch_id))
 
 
 def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,

@@ -23,7 +23,7 @@ from featurelab.sources.ingest import CLEAN_COLUMNS, bad_reason, normalize_lines
 from featurelab.sources.lines import clean_doubles
 from featurelab.sources.sampling import exclude_whitelist
 from featurelab.sources.tables import LINE_KEY, PLAY_LOGS_SCHEMA
-from featurelab.streaming.batches import (SeenLines, batch_path, committed_batches, read_batches,
+from featurelab.streaming.batches import (SeenLines, arrival_hour, batch_path, committed_batches, read_batches,
                                           run_batches, write_once)
 
 KEY = list(LINE_KEY)
@@ -54,7 +54,7 @@ def ingest_stream(stream: DataFrame, out: str, horizon_hours: float = 6.0) -> St
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = seen.new_lines(normalize_lines(batch), batch_id).withColumn("reason", bad_reason())
-        write_once(new, batch_path(f"{out}/lines", batch_id), ["reason", "event_date"])
+        write_once(new.select("*", arrival_hour()), batch_path(f"{out}/lines", batch_id), ["reason", "event_date"])
         written = read_batches(batch.sparkSession, f"{out}/lines", JUDGED_SCHEMA, [batch_id])
         write_once(written.where(F.col("reason").isNotNull()), batch_path(f"{out}/quarantine", batch_id))
 

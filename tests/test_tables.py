@@ -111,6 +111,18 @@ def test_streamed_lines_are_written_once_and_remembered_by_their_own_table(spark
     assert sorted((r.logid, r.getgold) for r in features) == [(1, 2.0), (2, 1.0), (3, 1.0)]
 
 
+def test_streamed_ingest_skips_lines_beyond_the_horizon_by_file_statistics(spark):
+    root = run_folder(spark, "horizon_test")
+    _lines(spark, [_line(1, 1, 7, 0), _line(2, 1, 7, 5)]).coalesce(1).write.parquet(f"{root}/source")
+    jobs.ingest_stream(batches.read_log_stream(spark, f"{root}/source"), f"{root}/out").awaitTermination()
+    seen = batches.SeenLines(f"{root}/out/lines", whole_lines=True)
+    for minutes, taken in ((10, {1, 2}), (24 * 60, set())):
+        again = seen.new_lines(_lines(spark, [_line(n, 1, 7, minutes) for n in (1, 2, 3)]), 1)
+        assert {r.logid for r in again.collect()} == {1, 2, 3} - taken
+        pushed = again._jdf.queryExecution().toString().split("PushedFilters:")[1].split("ReadSchema")[0]
+        assert "GreaterThanOrEqual(ingest_hour" in pushed
+
+
 @pytest.mark.parametrize("threshold", [1.0])
 def test_streamed_screen_equals_the_batch_screen(spark, threshold):
     root = run_folder(spark, "screen_test")
