stream_daily_activity: read each batch twice instead of three times

Symptom: every batch was read three times with all columns of the log, then held in memory to write its lines and a second table of their keys.
Evidence: the first and the latest arrival each took a read of their own, and a batch is always read with every column of its stream.
Fix: one read gives both arrivals, only the needed columns are streamed, and the pending lines, which now keep the hour of arrival, are the memory of seen lines. Nothing is held in memory between the steps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 970 -> 672 s, shuffle 3.03 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 7.20 -> 2.92 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3439 -> 2362 s, shuffle 18.89 -> 19.00 GB, spill 0.00 -> 0.00 GB, read 43.33 -> 17.46 GB, longest task 27 -> 31 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1083 -> 793 s, shuffle 3.01 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 7.12 -> 2.90 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -116,13 +116,15 @@ class SeenLines:
         self.horizon_hours = horizon_hours
         self.whole_lines = whole_lines
 
-    def new_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """First arrivals of the batch not taken by an earlier batch."""
+    def new_lines(self, batch: DataFrame, batch_id: int, earliest: dt.datetime | None = None) -> DataFrame:
+        """First arrivals of the batch not taken by an earlier batch.  The batch is
+        read for its ``earliest`` arrival unless that is given."""
         spark = batch.sparkSession
         first = first_arrivals(batch)
         earlier = [b for b in committed_batches(spark, self.root) if b != batch_id]
-        earliest = batch.agg(F.min("ingest_time")).collect()[0][0] if earlier else None
-        if earliest is None:
+        if earlier and earliest is None:
+            earliest = batch.agg(F.min("ingest_time")).collect()[0][0]
+        if not earlier or earliest is None:
             return first
         since = (earliest - dt.timedelta(hours=self.horizon_hours)).replace(minute=0, second=0, microsecond=0)
         recent = F.col("ingest_hour") >= int(since.strftime("%Y%m%d%H"))

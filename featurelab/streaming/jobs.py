@@ -35,6 +35,7 @@ def _schema(columns: Sequence[str], day: str) -> T.StructType:
 
 
 JUDGED_SCHEMA = _schema(CLEAN_COLUMNS, "event_date").add("reason", T.StringType())
+PROGRESS_SCHEMA = "latest_arrival timestamp_ntz"
 PENDING_SCHEMA = _schema([*KEY, "ingest_time", *[c for c in ACTIVITY_COLUMNS if c != "logid"]], "dt")
 
 
@@ -154,19 +155,22 @@ def activity_stream(stream: DataFrame, out: str, lateness_days: int = 6, horizon
     A line counts when it arrives at most ``lateness_days`` after it
     happened.  Counted lines are kept by day in ``out/pending``; once the
     latest arrival is far enough ahead that no counted line can reach a day,
-    that day's rows are computed once and appended to ``out/activity``."""
-    seen = SeenLines(f"{out}/_seen", horizon_hours)
-    late = F.make_dt_interval(F.lit(lateness_days))
+    that day's rows are computed once and appended to ``out/activity``.
+    The pending lines are the memory of seen lines too."""
+    seen = SeenLines(f"{out}/pending", horizon_hours, whole_lines=True)
+    on_time = F.col("ingest_time") <= F.col("event_time") + F.make_dt_interval(F.lit(lateness_days))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        counted = clean_doubles(batch.select(*KEY, "ingest_time", *[c for c in ACTIVITY_COLUMNS if c != "logid"]))
-        counted = counted.where(F.col("ingest_time") <= F.col("event_time") + late)
-        new = seen.new_lines(counted, batch_id).persist()
-        write_once(new.withColumn("dt", F.to_date("event_time")), batch_path(f"{out}/pending", batch_id), ["dt"])
-        latest = batch.agg(F.max("ingest_time")).collect()[0][0]
+        earliest, latest = batch.agg(F.min(F.when(on_time, F.col("ingest_time"))), F.max("ingest_time")).collect()[0]
+        # The session's own number of tasks, as Spark would merge them by size and each then sorts more lines.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        counted = clean_doubles(batch).where(on_time).repartition(tasks, *KEY)
+        new = seen.new_lines(counted, batch_id, earliest)
+        write_once(new.select("*", arrival_hour(), F.to_date("event_time").alias("dt")),
+                   batch_path(f"{out}/pending", batch_id), ["dt"])
         if latest is not None:
-            write_once(spark.createDataFrame([(latest,)], "latest_arrival timestamp_ntz"),
+            write_once(spark.createDataFrame([(latest,)], PROGRESS_SCHEMA),
                        batch_path(f"{out}/progress", batch_id))
         done = _final_day(spark, out, batch_id, lateness_days)
         before = _final_day(spark, out, batch_id - 1, lateness_days)
@@ -174,10 +178,10 @@ def activity_stream(stream: DataFrame, out: str, lateness_days: int = 6, horizon
             pending = read_batches(spark, f"{out}/pending", PENDING_SCHEMA)
             days = pending.where((F.col("dt") <= F.lit(done)) & ((F.lit(before).isNull()) | (F.col("dt") > F.lit(before))))
             write_once(daily_player_activity(days.drop("dt")), batch_path(f"{out}/activity", batch_id), ["dt"])
-        seen.remember(new, batch_id)
-        new.unpersist()
 
-    return run_batches(stream, handle, _checkpoint(out))
+    # Selected before the batches are cut, as a batch is always read with all of its columns.
+    needed = stream.select(*KEY, "ingest_time", *[c for c in ACTIVITY_COLUMNS if c != "logid"])
+    return run_batches(needed, handle, _checkpoint(out))
 
 
 def _final_day(spark: SparkSession, out: str, upto_batch: int, lateness_days: int) -> dt.date | None:
@@ -186,7 +190,7 @@ def _final_day(spark: SparkSession, out: str, upto_batch: int, lateness_days: in
     batches = [b for b in committed_batches(spark, f"{out}/progress") if b <= upto_batch]
     if not batches:
         return None
-    latest = read_batches(spark, f"{out}/progress", only=batches[-1:]).collect()[0][0]
+    latest = read_batches(spark, f"{out}/progress", PROGRESS_SCHEMA, batches[-1:]).collect()[0][0]
     return (latest - dt.timedelta(days=lateness_days + 1)).date()
 
 

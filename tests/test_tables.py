@@ -153,6 +153,16 @@ def test_streamed_daily_activity_drops_lines_later_than_six_days(spark):
     assert (day["pid"], day["dt"], day["lines"], day["actions"], day["playtime"]) == (7, T0.date(), 3, 2, 8.0)
 
 
+def test_streamed_daily_activity_reads_a_batch_for_its_times_and_its_lines_only(spark):
+    root = run_folder(spark, "reads_test")
+    for rows in ([_line(1, 1, 7, 10), _line(1, 1, 7, 20)], [_line(1, 1, 7, 30), _line(2, 1, None, 40), _line(3, 1, 7, 50)]):
+        _lines(spark, rows).coalesce(1).write.mode("append").parquet(f"{root}/source")
+        q = jobs.activity_stream(batches.read_log_stream(spark, f"{root}/source"), f"{root}/out")
+        q.awaitTermination()
+        assert sum(p["numInputRows"] for p in q.recentProgress) == 2 * len(rows)
+    assert [(r.pid, r.lines) for r in jobs.read_activity(spark, f"{root}/out").collect()] == [(7, 2)]
+
+
 def test_snapshots_keep_infinities_and_lose_nan(spark):
     day = dt.date(2026, 6, 1)
     rows = [(1, day, T0, float("inf"), 2.0), (2, day, T0, float("nan"), None)]
